@@ -7,8 +7,8 @@ write that fails part-way therefore leaves the previous version in place (the
 failed folder, made by this run, is removed).  Old versions stay until an
 operator prunes them; they also allow reading a table as it was.
 
-Append-once tables (late deliveries) are partitioned by batch and keep a log of
-committed batches next to the data, see ``append_batches``.
+Append-once tables (late deliveries, stream epochs) keep a log of committed
+units next to the data, see ``append_batches`` and ``append_unit``.
 
 Views (the silver layer) are session views named ``<layer>_<model>``.
 """
@@ -111,47 +111,82 @@ class TableStore:
         return WriteResult(target, int(observation.get["rows"]))
 
     # -- append-once tables -------------------------------------------------
-    def committed_batches(self, layer: str, name: str) -> DataFrame:
-        """Batch ids whose data is fully written (one row per batch and commit)."""
-        log = f"{self.table_dir(layer, name)}/_batches"
+    # Data of an append-once table lives in ``data/run=<id>/``, one folder per
+    # writing run; ``_commits`` logs which (unit, run) pairs are complete.  A
+    # unit is a delivery batch or a stream epoch.  Readers take, for every
+    # unit, the first run that committed it, so folders left by interrupted
+    # runs are never read and never need deleting.
+
+    def _commits(self, layer: str, name: str) -> DataFrame:
+        log = f"{self.table_dir(layer, name)}/_commits"
         if not self._exists(log):
-            return self.spark.createDataFrame([], "batch long")
-        return self.spark.read.schema("batch long").parquet(log)
+            return self.spark.createDataFrame([], "unit long, run string")
+        return self.spark.read.schema("unit long, run string").parquet(log)
+
+    def committed_units(self, layer: str, name: str) -> DataFrame:
+        """One row per committed unit with the run whose data counts."""
+        return self._commits(layer, name).groupBy("unit").agg(F.min("run").alias("run"))
+
+    def _log_commits(self, layer: str, name: str, units: list[int], run: str) -> None:
+        if units:
+            (self.spark.createDataFrame([(int(u), run) for u in units], "unit long, run string")
+             .coalesce(1).write.mode("append").parquet(f"{self.table_dir(layer, name)}/_commits"))
 
     def append_batches(self, df: DataFrame, layer: str, name: str, batch_col: str) -> int:
-        """Append the batches of ``df`` that the table does not hold yet; return rows added.
+        """Append the batches of ``df`` the table does not hold yet; return rows added.
 
-        Data goes to one partition per batch, written with dynamic partition
-        overwrite, so a batch left half-written by an interrupted run is
-        rewritten whole.  Only after the data is committed are the batch ids
-        added to the commit log, and readers see only logged batches.  A rerun,
-        or a run after a crash at any point, therefore adds every batch exactly
+        The batches are written as one new run folder, partitioned by batch;
+        only after that write commits are the batch ids logged.  A rerun, or a
+        run after a crash at any point, therefore adds every batch exactly
         once.  The ids written are observed during the write (one id per
         batch), so the input is read once.
         """
-        table = self.table_dir(layer, name)
+        run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         done = broadcast_if_small(
-            self.committed_batches(layer, name).select(F.col("batch").alias(batch_col)))
+            self.committed_units(layer, name).select(F.col("unit").alias(batch_col)))
         new = df.join(done, batch_col, "left_anti")
         observation = Observation(f"append_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         counted = new.observe(observation, F.count(F.lit(1)).alias("rows"),
                               F.collect_set(batch_col).alias("batches"))
-        (counted.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(batch_col).parquet(f"{table}/data"))
+        target = f"{self.table_dir(layer, name)}/data/run={run}"
+        try:
+            counted.write.mode("errorifexists").partitionBy(batch_col).parquet(target)
+        except Exception:
+            self._remove_own(target)
+            raise
         metrics = observation.get
-        batches = sorted(int(b) for b in (metrics.get("batches") or []))
-        if batches:
-            (self.spark.createDataFrame([(b,) for b in batches], "batch long")
-             .coalesce(1).write.mode("append").parquet(f"{table}/_batches"))
+        self._log_commits(layer, name, sorted(metrics.get("batches") or []), run)
         return int(metrics.get("rows") or 0)
 
-    def read_batches(self, layer: str, name: str, batch_col: str) -> DataFrame | None:
-        """The committed batches of an append-once table (None before the first append)."""
-        table = self.table_dir(layer, name)
-        if not self._exists(f"{table}/data"):
+    def append_unit(self, df: DataFrame, layer: str, name: str, unit: int) -> bool:
+        """Append ``df`` as unit ``unit`` (a stream epoch) unless that unit is committed.
+
+        Returns False when the unit was already committed (a replayed epoch).
+        """
+        if self.committed_units(layer, name).where(F.col("unit") == unit).limit(1).count():
+            return False
+        run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.table_dir(layer, name)}/data/run={run}"
+        try:
+            df.withColumn("_unit", F.lit(unit).cast("long")).write.mode("errorifexists").parquet(target)
+        except Exception:
+            self._remove_own(target)
+            raise
+        self._log_commits(layer, name, [unit], run)
+        return True
+
+    def read_units(self, layer: str, name: str, unit_col: str = "_unit") -> DataFrame | None:
+        """The committed data of an append-once table (None before the first append).
+
+        ``unit_col`` names the unit column of the data: the batch partition
+        column, or ``_unit`` for stream epochs (dropped from the result).
+        """
+        data_dir = f"{self.table_dir(layer, name)}/data"
+        if not self._exists(data_dir):
             return None
-        done = broadcast_if_small(self.committed_batches(layer, name)
-                                  .select(F.col("batch").alias(batch_col)).distinct())
-        data = self.spark.read.parquet(f"{table}/data")
-        return data.join(done, data[batch_col].cast("long") == done[batch_col], "left_semi")
+        chosen = broadcast_if_small(self.committed_units(layer, name))
+        data = self.spark.read.option("basePath", data_dir).parquet(data_dir)
+        kept = data.join(chosen, (data[unit_col].cast("long") == chosen["unit"])
+                         & (data["run"] == chosen["run"]), "left_semi")
+        kept = kept.drop("run")
+        return kept.drop("_unit") if unit_col == "_unit" else kept
