@@ -185,7 +185,10 @@ class TableStore:
         if not self._exists(data_dir):
             return None
         chosen = broadcast_if_small(self.committed_units(layer, name))
-        data = self.spark.read.option("basePath", data_dir).parquet(data_dir)
+        # Only folders of the expected shape are read, so a run that wrote
+        # nothing (or stopped half-way) cannot confuse partition discovery.
+        pattern = f"{data_dir}/run=*" if unit_col == "_unit" else f"{data_dir}/run=*/{unit_col}=*"
+        data = self.spark.read.option("basePath", data_dir).parquet(pattern)
         kept = data.join(chosen, (data[unit_col].cast("long") == chosen["unit"])
                          & (data["run"] == chosen["run"]), "left_semi")
         kept = kept.drop("run")
