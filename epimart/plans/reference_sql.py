@@ -21,6 +21,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "raw_county": (),
     "raw_deaths": (),
     "raw_census": (),
+    "raw_county_updates": (),
     "stg_county_covid": ("raw_county",),
     "stg_covid_deaths": ("raw_deaths",),
     "stg_census": ("raw_census", "state_codes"),
@@ -87,6 +88,7 @@ ALIASES: dict[str, tuple[str, dict[str, str]]] = {
     "ingest_county_feed": ("raw_county", {}),
     "ingest_death_pages": ("raw_deaths", {}),
     "ingest_census_responses": ("raw_census", {}),
+    "ingest_county_updates": ("raw_county_updates", {}),
     "stage_county_covid": ("stg_county_covid", {}),
     "stage_covid_deaths": ("stg_covid_deaths", {}),
     "stage_census": ("stg_census", {}),
