@@ -32,10 +32,28 @@ def exact_mean(c: Column | str) -> Column:
     return F.try_divide(F.sum(c.cast(MEASURE)).cast("double"), F.count(c))
 
 
+def _sql_name(c: Column | str) -> str | None:
+    return f"`{c}`" if isinstance(c, str) else None
+
+
 def percent_of(part: Column | str, whole: Column | str, places: int = 2) -> Column:
-    """``round(part / whole * 100, places)`` of two counts; NULL if a part is NULL or whole is 0."""
+    """``round(part / whole * 100, places)`` of two counts; NULL if a part is NULL or whole is 0.
+
+    Counts in the usual range take an exact integer path (``div`` on longs,
+    fully code-generated); anything else falls back to decimal arithmetic.
+    Both round half away from zero on the exact quotient.
+    """
     numerator = _col(part).cast(COUNT) * F.lit(100).cast("decimal(3,0)")
-    return F.round(F.try_divide(numerator, _col(whole).cast(COUNT)), places).cast("double")
+    exact = F.round(F.try_divide(numerator, _col(whole).cast(COUNT)), places).cast("double")
+    p, w = _sql_name(part), _sql_name(whole)
+    if p is None or w is None:
+        return exact
+    scale = 10 ** (places + 2)
+    fast = F.expr(
+        f"CAST((2 * {p} * {scale} + {w}) div (2 * {w}) AS DOUBLE) / {10 ** places}")
+    in_range = (_col(part) >= 0) & (_col(part) <= 10 ** 11) & (_col(whole) > 0) & (
+        _col(whole) <= 10 ** 15)
+    return F.when(in_range, fast).otherwise(exact)
 
 
 def county_vulnerability_index(elderly: Column | str, population: Column | str,
@@ -43,10 +61,21 @@ def county_vulnerability_index(elderly: Column | str, population: Column | str,
     """Elderly share in percent (unrounded) times the case rate / 100, rounded to 2 places.
 
     Equal to ``elderly * cases / population``.  Computed exactly, so 100 of 3000
-    residents at 300 cases gives 10, not 9.99.
+    residents at 300 cases gives 10, not 9.99.  Values in the usual range take
+    an exact integer path (case rates have at most six decimals, so they are
+    whole numbers of millionths); others use decimal arithmetic.
     """
     product = _col(elderly).cast("decimal(12,0)") * _col(cases).cast("decimal(16,6)")
-    return F.round(F.try_divide(product, _col(population).cast("decimal(12,0)")), 2).cast("double")
+    exact = F.round(F.try_divide(product, _col(population).cast("decimal(12,0)")), 2).cast("double")
+    e, n, c = _sql_name(elderly), _sql_name(population), _sql_name(cases)
+    if e is None or n is None or c is None:
+        return exact
+    fast = F.expr(
+        f"CAST((2 * {e} * CAST(round({c} * 1000000) AS BIGINT) + {n} * 10000)"
+        f" div (2 * {n} * 10000) AS DOUBLE) / 100")
+    in_range = ((_col(elderly) >= 0) & (_col(elderly) <= 10 ** 7) & (_col(population) > 0)
+                & (_col(population) <= 10 ** 10) & (_col(cases) >= 0) & (_col(cases) <= 10 ** 5))
+    return F.when(in_range, fast).otherwise(exact)
 
 
 def state_vulnerability_index(elderly_pct: Column | str, covid_pct: Column | str) -> Column:

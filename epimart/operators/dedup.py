@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.operators.joins import broadcast_if_small
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first in ``order`` (NULL keys form their own group)."""
@@ -24,14 +26,21 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], count_col: str = "rows",
                   distinct_col: str = "distinct_rows") -> DataFrame:
     """Keys with more than one row, their row count and number of distinct rows.
 
-    Distinct rows compare every column, NULLs equal.  Planned as two
-    aggregations with partial aggregation before each shuffle: one per
-    distinct row, then one per key.
+    Distinct rows compare every column, NULLs equal.  Only rows of repeated
+    keys are ever shuffled whole: the keys are counted first (partial
+    aggregation, a few bytes per key), the repeated ones are kept with a semi
+    join, and only those rows are grouped by their full content.
     """
-    others = [c for c in df.columns]
-    per_row = df.groupBy(*others).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(*keys).agg(
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    # Renamed so the semi join cannot confuse the two sides of this self join.
+    marks = broadcast_if_small(per_key.select(*[F.col(k).alias(f"_key{i}")
+                                                for i, k in enumerate(keys)]))
+    matches = None
+    for i, k in enumerate(keys):
+        term = df[k].eqNullSafe(marks[f"_key{i}"])
+        matches = term if matches is None else matches & term
+    repeated = df.join(marks, matches, "left_semi")
+    distinct_rows = repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return distinct_rows.groupBy(*keys).agg(
         F.sum("_copies").cast("bigint").alias(count_col),
-        F.count(F.lit(1)).cast("bigint").alias(distinct_col),
-    )
-    return per_key.where(F.col(count_col) > 1)
+        F.count(F.lit(1)).cast("bigint").alias(distinct_col))

@@ -41,15 +41,26 @@ def _exact_array_mean(values):
     return F.when(F.size(present) > 0, total.cast("double") / F.size(present))
 
 
+def first_values(df: DataFrame, keys: Sequence[str], tie_col: str, value_col: str,
+                 out_col: str = "_head") -> DataFrame:
+    """Per key: the value of the first row in (tie, value NULLs last) order."""
+    value = F.col(value_col)
+    order_key = F.struct(F.col(tie_col), value.isNull(), value)
+    return df.groupBy(*keys).agg(F.min_by(value, order_key).alias(out_col))
+
+
 def trailing_mean_at_date_heads(df: DataFrame, partition_by: Sequence[str], date_col: str,
                                 tie_col: str, value_col: str, rows: int = 7,
-                                out_col: str = "rolling_mean") -> DataFrame:
+                                out_col: str = "rolling_mean",
+                                heads: DataFrame | None = None) -> DataFrame:
     """Per (partition, date): mean of the non-NULL values among the date's first row and
     the ``rows - 1`` rows before it, rows ordered by date, ``tie_col``, then value with
     NULL last.
 
     Tied rows have equal tie and value, so the result does not depend on how ties
-    are broken.
+    are broken.  ``heads`` may supply the first value of each date (columns: the
+    partition columns, the date and ``_head``) when it is already known from an
+    aggregate, which saves a pass over the rows.
     """
     if rows < 1:
         raise ValueError("rows must be at least 1")
@@ -58,8 +69,8 @@ def trailing_mean_at_date_heads(df: DataFrame, partition_by: Sequence[str], date
     tail_len = rows - 1
 
     # 1. value of the first row of each date in (tie, value NULLs last) order
-    order_key = F.struct(F.col(tie_col), value.isNull(), value)
-    heads = df.groupBy(*keys).agg(F.min_by(value, order_key).alias("_head"))
+    if heads is None:
+        heads = first_values(df, keys, tie_col, value_col)
 
     if tail_len == 0:
         per_date = heads.withColumn("_prev", F.array().cast("array<double>"))

@@ -206,14 +206,54 @@ def state_demographics(deaths: DataFrame, states: DataFrame) -> DataFrame:
 # County aggregates used by the marts
 # ---------------------------------------------------------------------------
 
-def state_date_summary(county: DataFrame) -> DataFrame:
-    """Per (state, date): mean case rate, admissions and bed use, distinct counties."""
-    return county.groupBy("state", "date_updated").agg(
-        M.exact_mean("covid_cases_per_100k").alias("avg_cases_per_100k"),
-        M.exact_mean("covid_hospital_admissions_per_100k").alias("avg_hospital_admissions_per_100k"),
-        M.exact_mean("covid_inpatient_bed_utilization").alias("avg_bed_utilization"),
-        F.count_distinct("county_fips").cast("bigint").alias("county_count"),
-    )
+SUMMARY_MEASURES = (("covid_cases_per_100k", "avg_cases_per_100k"),
+                    ("covid_hospital_admissions_per_100k", "avg_hospital_admissions_per_100k"),
+                    ("covid_inpatient_bed_utilization", "avg_bed_utilization"))
+
+
+def county_date_partials(county: DataFrame) -> DataFrame:
+    """Per (state, date, county code): exact sums and counts of the three measures and the
+    smallest case rate.
+
+    Partial aggregation runs before the shuffle, and every per-date aggregate
+    (means, distinct counties, the rolling mean's first values) is then taken
+    from these few rows per county, in one exchange that Spark reuses.
+    """
+    aggs = []
+    for column, _ in SUMMARY_MEASURES:
+        aggs += [F.sum(F.col(column).cast(M.MEASURE)).alias(f"{column}__sum"),
+                 F.count(column).alias(f"{column}__n")]
+    aggs.append(F.min("covid_cases_per_100k").alias("covid_cases_per_100k__min"))
+    return county.groupBy("state", "date_updated", "county_fips").agg(*aggs)
+
+
+def merge_county_date_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial aggregates computed over separate parts of the rows (e.g. stream
+    micro-batches) into one row per (state, date, county code)."""
+    aggs = []
+    for column, _ in SUMMARY_MEASURES:
+        aggs += [F.sum(f"{column}__sum").alias(f"{column}__sum"),
+                 F.sum(f"{column}__n").alias(f"{column}__n")]
+    aggs.append(F.min("covid_cases_per_100k__min").alias("covid_cases_per_100k__min"))
+    return partials.groupBy("state", "date_updated", "county_fips").agg(*aggs)
+
+
+def state_date_summary_of(partials: DataFrame) -> DataFrame:
+    """The state and report-date summary from per-county partial aggregates."""
+    means = [F.try_divide(F.sum(f"{column}__sum").cast("double"), F.sum(f"{column}__n")).alias(out)
+             for column, out in SUMMARY_MEASURES]
+    return partials.groupBy("state", "date_updated").agg(
+        *means, F.count("county_fips").cast("bigint").alias("county_count"))
+
+
+def state_date_summary(county: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Per (state, date): mean case rate, admissions and bed use, distinct counties.
+
+    Means are over the group's rows (repeated rows weigh twice); the distinct
+    county count is the number of per-county groups, so no separate distinct
+    aggregation is planned.
+    """
+    return state_date_summary_of(county_date_partials(county) if partials is None else partials)
 
 
 def state_exposure(county: DataFrame) -> DataFrame:
@@ -224,13 +264,23 @@ def state_exposure(county: DataFrame) -> DataFrame:
                 M.exact_mean("poverty_pct").alias("avg_poverty_pct")))
 
 
-def rolling_case_rate(county: DataFrame, rows: int = 7) -> DataFrame:
+def rolling_case_rate(county: DataFrame, rows: int = 7,
+                      partials: DataFrame | None = None) -> DataFrame:
     """Per (state, date): mean case rate over the date's first county row and the
     ``rows - 1`` county rows before it (rows, not days), ordered by date, FIPS code
-    and case rate with NULL last."""
+    and case rate with NULL last.
+
+    The first row of a date is the smallest county code's smallest case rate
+    (NULL only if all its rates are NULL), read from the per-county partial
+    aggregates.
+    """
+    partials = county_date_partials(county) if partials is None else partials
+    heads = partials.groupBy("state", "date_updated").agg(
+        F.min_by("covid_cases_per_100k__min", "county_fips").alias("_head"))
     return trailing_mean_at_date_heads(
         county, partition_by=["state"], date_col="date_updated", tie_col="county_fips",
-        value_col="covid_cases_per_100k", rows=rows, out_col="rolling_7day_avg_cases_per_100k")
+        value_col="covid_cases_per_100k", rows=rows, out_col="rolling_7day_avg_cases_per_100k",
+        heads=heads)
 
 
 def rolling_case_rate_by_days(summary: DataFrame, days: int = 7) -> DataFrame:
@@ -265,8 +315,11 @@ def public_health_kpis(deaths: DataFrame, county: DataFrame) -> DataFrame:
     done (see ``week_fanout_check``).  Both county sides are per (state, date),
     so their size is bounded by states times report dates.
     """
-    summary = state_date_summary(county).withColumn("_week", M.week_start("date_updated"))
-    rolling = rolling_case_rate(county).withColumn("_week", M.week_start("date_updated"))
+    partials = county_date_partials(county)
+    summary = state_date_summary(county, partials).withColumn("_week",
+                                                              M.week_start("date_updated"))
+    rolling = rolling_case_rate(county, partials=partials).withColumn(
+        "_week", M.week_start("date_updated"))
     d = deaths.withColumn("_week", M.week_start("week_ending_date"))
     joined = (d.join(summary.drop("date_updated"), ["state", "_week"], "left")
               .join(rolling.drop("date_updated"), ["state", "_week"], "left"))

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epimart.functions import metrics as M
 from epimart.plans import models as m
 from epimart.plans import updates
 from epimart.sources import feeds
@@ -32,9 +31,6 @@ SUMMARY_PARTIALS = "state_date_partials"
 UPDATE_LOG = "county_updates_valid"
 QUARANTINE_LOG = "county_updates_quarantine"
 CURRENT_COUNTY = "county_current"
-SUMMARY_MEASURES = (("covid_cases_per_100k", "cases"),
-                    ("covid_hospital_admissions_per_100k", "admissions"),
-                    ("covid_inpatient_bed_utilization", "beds"))
 
 
 def _start(stream: DataFrame, handler, checkpoint_dir: str,
@@ -53,26 +49,6 @@ def read_county_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def summary_partials(county: DataFrame) -> DataFrame:
-    """Exact partial aggregates per (state, date, county code) of county rows with demographics."""
-    aggs = []
-    for column, short in SUMMARY_MEASURES:
-        aggs += [F.sum(F.col(column).cast(M.MEASURE)).alias(f"{short}_sum"),
-                 F.count(column).alias(f"{short}_n")]
-    return county.groupBy("state", "date_updated", "county_fips").agg(*aggs)
-
-
-def summary_from_partials(partials: DataFrame) -> DataFrame:
-    """The state and report-date summary from any number of partial aggregates."""
-    per_county = partials.groupBy("state", "date_updated", "county_fips").agg(
-        *[F.sum(c).alias(c) for _, short in SUMMARY_MEASURES for c in (f"{short}_sum", f"{short}_n")])
-    means = [F.try_divide(F.sum(f"{short}_sum").cast("double"), F.sum(f"{short}_n")).alias(out)
-             for (_, short), out in zip(SUMMARY_MEASURES, (
-                 "avg_cases_per_100k", "avg_hospital_admissions_per_100k", "avg_bed_utilization"))]
-    return per_county.groupBy("state", "date_updated").agg(
-        *means, F.count(F.lit(1)).cast("bigint").alias("county_count"))
-
-
 def start_state_date_partials(spark: SparkSession, landing_dir: str, stg_census: DataFrame,
                               store: TableStore, checkpoint_dir: str,
                               max_files_per_trigger: int | None = None,
@@ -83,7 +59,7 @@ def start_state_date_partials(spark: SparkSession, landing_dir: str, stg_census:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged = m.stage_county_covid(feeds.county_raw(batch))
         county = m.county_with_demographics(staged, stg_census)
-        store.append_unit(summary_partials(county), SILVER, SUMMARY_PARTIALS, epoch_id)
+        store.append_unit(m.county_date_partials(county), SILVER, SUMMARY_PARTIALS, epoch_id)
 
     return _start(records, handle, checkpoint_dir, available_now)
 
@@ -94,7 +70,7 @@ def current_state_date_summary(spark: SparkSession, store: TableStore) -> DataFr
         return m.state_date_summary(spark.createDataFrame(
             [], "state string, date_updated date, county_fips string, covid_cases_per_100k double, "
                 "covid_hospital_admissions_per_100k double, covid_inpatient_bed_utilization double"))
-    return summary_from_partials(partials)
+    return m.state_date_summary_of(m.merge_county_date_partials(partials))
 
 
 def read_update_stream(spark: SparkSession, landing_dir: str,
