@@ -45,11 +45,15 @@ def date_part(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str, what: str) -> Column:
-    """Date part of ISO date or timestamp text; text that is not a valid date fails the job."""
+    """Date part of ISO date or timestamp text; text that is not a valid date fails the job.
+
+    Spark's own date cast reads the leading ``yyyy-mm-dd`` and ignores a time
+    part after ``T``; it needs no pattern or regular expression per row.
+    """
     c = _col(c)
     message = F.concat(F.lit(f"cannot parse {what} as a date: '"), c, F.lit("'"))
     return F.coalesce(
-        F.when(c.rlike(ISO_DATE_PREFIX), date_part(c)),
+        c.try_cast("date"),
         F.when(c.isNotNull(), F.raise_error(message)).cast("date"),
     )
 

@@ -26,6 +26,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def millionths(c: Column | str) -> Column:
+    """A measure with at most six decimals as an exact decimal count of millionths.
+
+    Scaling and rounding in double arithmetic is exact for such values and
+    much cheaper per row than a double-to-decimal cast.
+    """
+    return F.round(_col(c) * 1000000).cast("bigint").cast("decimal(18,0)")
+
+
 def exact_mean(c: Column | str) -> Column:
     """Mean of the non-NULL values, summed exactly; NULL when there are none."""
     c = _col(c)
@@ -111,7 +120,20 @@ def healthcare_stress(bed_use: Column | str, admissions: Column | str,
     score = F.round(product, 4)
     if negate:
         score = F.lit(0).cast("decimal(1,0)") - score
-    return score.cast("double")
+    exact = score.cast("double")
+    b, a = _sql_name(bed_use), _sql_name(admissions)
+    if b is None or a is None:
+        return exact
+    # Exact integer path: both measures are whole millionths, their product is
+    # whole 10^-12 units, rounded half away from zero to 10^-4.
+    micro = "CAST(round(coalesce({0}, 0) * 1000000) AS BIGINT)"
+    fast = F.expr(f"CAST((2 * {micro.format(b)} * {micro.format(a)} + 100000000)"
+                  f" div 200000000 AS DOUBLE) / 10000")
+    if negate:
+        fast = F.lit(0.0) - fast
+    in_range = ((F.coalesce(_col(bed_use), F.lit(0.0)).between(0, 1000))
+                & (F.coalesce(_col(admissions), F.lit(0.0)).between(0, 1000)))
+    return F.when(in_range, fast).otherwise(exact)
 
 
 def excess_death_pct(pct_expected: Column | str) -> Column:

@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 250_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    # limit(max_rows + 1) stops the count early on a large side.
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       row_bound: int | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    ``row_bound`` is a known upper bound of the row count (for instance the
+    row count of the table ``df`` is derived from); when it is given no
+    counting job runs.
+    """
+    if row_bound is None:
+        # limit(max_rows + 1) stops the count early on a large side.
+        row_bound = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if row_bound <= max_rows else df

@@ -3,8 +3,8 @@
 ``Models`` takes the three raw tables (as DataFrames) and exposes every model
 as a lazily built DataFrame.  Each model is built once per ``Models`` object, so
 a job that uses a model twice reuses the same plan (and Spark reuses its
-exchanges).  ``Models.from_landing`` reads the landed feeds directly;
-``Models.from_store`` reads the published raw tables.
+exchanges).  ``Models.from_landing`` reads the landed feeds directly; the
+refresh job builds ``Models`` over the published raw tables.
 """
 
 from __future__ import annotations
@@ -28,23 +28,30 @@ ALL_MODELS = STAGING_MODELS + INTERMEDIATE_MODELS + MART_MODELS
 class Models:
     """The models over three raw tables (upper-case text columns)."""
 
-    def __init__(self, county_raw: DataFrame, deaths_raw: DataFrame, census_raw: DataFrame):
+    def __init__(self, county_raw: DataFrame, deaths_raw: DataFrame, census_raw: DataFrame,
+                 census_rows: int | None = None):
+        """``census_rows`` bounds the census row count (one cheap count of the landed or
+        raw census table); it lets the census join be broadcast without another job."""
         self.county_raw = county_raw
         self.deaths_raw = deaths_raw
         self.census_raw = census_raw
+        self.census_rows = census_rows
 
     @classmethod
     def from_landing(cls, spark: SparkSession, data_dir: str) -> "Models":
         """Models over the landed feeds in ``data_dir`` (no raw table is written)."""
+        rows = feeds.read_census_rows(spark, data_dir)
+        bound = rows.count()  # answered from Parquet footers
         return cls(
             feeds.county_raw(feeds.read_county_feed(spark, data_dir)),
             feeds.deaths_raw(feeds.read_death_pages(spark, data_dir)),
-            feeds.census_raw(feeds.read_census_rows(spark, data_dir)),
+            feeds.census_raw(rows, row_bound=bound),
+            census_rows=bound,
         )
 
     def with_county(self, stg_county: DataFrame) -> "Models":
         """The same models with another staged county table (e.g. after merging updates)."""
-        other = Models(self.county_raw, self.deaths_raw, self.census_raw)
+        other = Models(self.county_raw, self.deaths_raw, self.census_raw, self.census_rows)
         other.__dict__["stg_county_covid"] = stg_county
         other.__dict__["stg_census"] = self.stg_census
         other.__dict__["stg_covid_deaths"] = self.stg_covid_deaths
@@ -70,7 +77,8 @@ class Models:
 
     @cached_property
     def int_county_with_demographics(self) -> DataFrame:
-        return m.county_with_demographics(self.stg_county_covid, self.stg_census)
+        return m.county_with_demographics(self.stg_county_covid, self.stg_census,
+                                          self.census_rows)
 
     @cached_property
     def state_census(self) -> DataFrame:

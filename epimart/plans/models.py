@@ -147,12 +147,19 @@ def deaths_by_state(stg_deaths: DataFrame) -> DataFrame:
                         M.percent_of("pneumonia_deaths", "total_deaths")))
 
 
-def county_with_demographics(stg_county: DataFrame, stg_census: DataFrame) -> DataFrame:
-    """County series left-joined to census demographics on the county FIPS code."""
+def county_with_demographics(stg_county: DataFrame, stg_census: DataFrame,
+                             census_rows: int | None = None) -> DataFrame:
+    """County series left-joined to census demographics on the county FIPS code.
+
+    The census side is broadcast when its row count (``census_rows`` if known,
+    else counted) is under the broadcast limit; otherwise both sides shuffle on
+    the code and adaptive execution splits skewed codes.
+    """
     census = broadcast_if_small(stg_census.select(
         county_key("state_fips", "county").alias("_census_key"),
         "total_population", "median_household_income", "median_age", "poverty_population",
-        "elderly_population", "hispanic_population", "black_population"))
+        "elderly_population", "hispanic_population", "black_population"),
+        row_bound=census_rows)
     joined = stg_county.join(census, F.col("county_fips") == F.col("_census_key"), "left")
     return joined.select(
         "county", "county_fips", "state", "date_updated", "covid_cases_per_100k",
@@ -221,7 +228,7 @@ def county_date_partials(county: DataFrame) -> DataFrame:
     """
     aggs = []
     for column, _ in SUMMARY_MEASURES:
-        aggs += [F.sum(F.col(column).cast(M.MEASURE)).alias(f"{column}__sum"),
+        aggs += [F.sum(M.millionths(column)).alias(f"{column}__sum"),
                  F.count(column).alias(f"{column}__n")]
     aggs.append(F.min("covid_cases_per_100k").alias("covid_cases_per_100k__min"))
     return county.groupBy("state", "date_updated", "county_fips").agg(*aggs)
@@ -240,7 +247,8 @@ def merge_county_date_partials(partials: DataFrame) -> DataFrame:
 
 def state_date_summary_of(partials: DataFrame) -> DataFrame:
     """The state and report-date summary from per-county partial aggregates."""
-    means = [F.try_divide(F.sum(f"{column}__sum").cast("double"), F.sum(f"{column}__n")).alias(out)
+    means = [F.try_divide(F.sum(f"{column}__sum").cast("double") / 1000000,
+                          F.sum(f"{column}__n")).alias(out)
              for column, out in SUMMARY_MEASURES]
     return partials.groupBy("state", "date_updated").agg(
         *means, F.count("county_fips").cast("bigint").alias("county_count"))

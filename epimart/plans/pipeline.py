@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +83,19 @@ def full_refresh(spark: SparkSession, data_dir: str, store: TableStore,
     """
     report = ingest.ingest_all(spark, data_dir, store)
     models = Models(*ingest.read_raw_tables(store))
-    publish_layers(spark, models, store)
-    checks = quality.not_null_checks(published_staging(spark))
-    store.replace(checks, AUDIT, "not_null_checks")
+    # Models every mart reads are kept (memory, spilling to disk) for the run, so
+    # the county feed is staged and joined once rather than once per mart.
+    # Lost blocks are recomputed from the raw tables.
+    reused = [models.stg_covid_deaths, models.stg_census, models.int_county_with_demographics]
+    for df in reused:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_layers(spark, models, store)
+        checks = quality.not_null_checks(published_staging(spark))
+        store.replace(checks, AUDIT, "not_null_checks")
+    finally:
+        for df in reused:
+            df.unpersist()
     stored = store.read(AUDIT, "not_null_checks")
     failed = [f"{r['model']}.{r['column_name']}"
               for r in stored.where(F.col("status") == "error").select("model", "column_name")

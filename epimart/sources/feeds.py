@@ -158,17 +158,18 @@ def census_headers(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("row_no") == 0).select("response_id", F.col("cells").alias("header"))
 
 
-def census_raw(rows: DataFrame) -> DataFrame:
+def census_raw(rows: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Raw census table: one row per data row, cells placed under its response's header.
 
     Cells are looked up by the position of each expected name in the row's own
     header, so responses that order their columns differently still line up.
     Data rows of a response without a header are dropped by the inner join.
     The header side has one row per response (one per state request); it is
-    broadcast only after its size is checked.
+    broadcast only after its size is checked (``row_bound``, the number of
+    census rows, bounds it without a counting job).
     """
     data = rows.where(F.col("row_no") > 0).select("response_id", "cells")
-    headers = broadcast_if_small(census_headers(rows))
+    headers = broadcast_if_small(census_headers(rows), row_bound=row_bound)
     joined = data.join(headers, "response_id", "inner")
     columns = []
     for name in CENSUS_HEADER:
