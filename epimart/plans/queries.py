@@ -13,11 +13,10 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epimart.plans import quality, reports, updates
+from epimart.plans import quality, reports, trends, updates
 from epimart.plans import models as m
-from epimart.plans.build import ALL_MODELS, MART_MODELS, Models
+from epimart.plans.build import ALL_MODELS, Models
 from epimart.plans.pipeline import GOLD, full_refresh as run_full_refresh, publish_layers as publish
 from epimart.session import workspace
 from epimart.sources import feeds, ingest
@@ -401,3 +400,19 @@ def state_week_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     mo = _models(spark, data_dir)
     return reports.state_week_scorecard(mo.mart_public_health_kpis,
                                         mo.mart_demographic_vulnerability)
+
+
+# ---------------------------------------------------------------------------
+# Trends
+# ---------------------------------------------------------------------------
+
+def county_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.county_level_transitions(_models(spark, data_dir).mart_geographic_analysis)
+
+
+def state_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.state_week_trend(_models(spark, data_dir).int_deaths_by_state)
+
+
+def excess_deaths_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.excess_deaths_by_state_year(_models(spark, data_dir).int_deaths_by_state)

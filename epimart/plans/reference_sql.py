@@ -80,6 +80,9 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "valid_county_updates": ("quarantine_county_updates",),
     "merge_county_updates": ("stg_county_covid", "valid_county_updates"),
     "merged_county_staged": ("merge_county_updates",),
+    "county_level_transitions": ("mart_geographic_analysis",),
+    "state_week_trend": ("int_deaths_by_state",),
+    "excess_deaths_by_state_year": ("int_deaths_by_state",),
 }
 
 # Jobs whose result is another entry, possibly over a replaced input.
