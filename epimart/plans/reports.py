@@ -155,11 +155,10 @@ def report_states(county_summary: DataFrame) -> DataFrame:
             .orderBy("state"))
 
 
-def first_report_state(county_summary: DataFrame):
-    """Default state of the county report: the first selectable state (one small job)."""
-    row = (county_summary.where(F.col("state").isNotNull())
-           .agg(F.min("state").alias("state")).first())
-    return None if row is None else row["state"]
+def first_report_state(county_summary: DataFrame) -> DataFrame:
+    """Default state of the county report: the first selectable state, as a one-row frame."""
+    return (county_summary.where(F.col("state").isNotNull())
+            .agg(F.min("state").alias("state")))
 
 
 def top_counties_by_cases(county_summary: DataFrame, state: str | None = None,
@@ -167,11 +166,14 @@ def top_counties_by_cases(county_summary: DataFrame, state: str | None = None,
     """A state's ``k`` counties with the highest mean case rate in a year.
 
     ``k=None`` gives the full ranking (the county table).  The state defaults to
-    the first state of the selector.
+    the first state of the selector; that choice stays in the plan as a join
+    with the one-row aggregate, so no value travels through the driver.
     """
+    of_year = county_summary.where(F.col("year") == year)
     if state is None:
-        state = first_report_state(county_summary)
-    rows = county_summary.where((F.col("state") == F.lit(state)) & (F.col("year") == year))
+        rows = of_year.join(F.broadcast(first_report_state(county_summary)), "state", "left_semi")
+    else:
+        rows = of_year.where(F.col("state") == F.lit(state))
     rows = rows.select(*COUNTY_RANK_COLUMNS)
     if k is None:
         ranked = rank_within_groups(rows, [], cases_order())
