@@ -74,19 +74,25 @@ class RefreshResult:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, store: TableStore,
-                 raise_on_error: bool = True) -> RefreshResult:
+                 raise_on_error: bool = True, keep_shared: bool = False) -> RefreshResult:
     """Ingest, rebuild and publish every model, then check; repeatable with the same result.
 
     The check results are stored as a table of the audit layer and returned
     from there.  With ``raise_on_error`` an error-level failure raises
     ``RefreshFailed`` after the results are stored.
+
+    By default every mart reads the raw tables itself: each scan is pruned to
+    the columns that mart needs, which measured faster than keeping the shared
+    models.  ``keep_shared`` persists the models that several marts read
+    (memory, spilling to disk) for the run instead, for clusters where the raw
+    scans are the expensive part.
     """
     report = ingest.ingest_all(spark, data_dir, store)
     models = Models(*ingest.read_raw_tables(store))
-    # Models every mart reads are kept (memory, spilling to disk) for the run, so
-    # the county feed is staged and joined once rather than once per mart.
-    # Lost blocks are recomputed from the raw tables.
+    # Lost blocks of kept models are recomputed from the raw tables.
     reused = [models.stg_covid_deaths, models.stg_census, models.int_county_with_demographics]
+    if not keep_shared:
+        reused = []
     for df in reused:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:

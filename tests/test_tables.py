@@ -1,4 +1,7 @@
-"""The table store: replacement keeps the old version on failure; appends happen once."""
+"""The table store: replacement keeps the old version on failure; appends happen once.
+
+Deliveries here are made up for the tests.
+"""
 
 from __future__ import annotations
 
