@@ -107,6 +107,18 @@ def read_death_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "death_pages", DEATH_PAGES_SCHEMA)
 
 
+def read_json_pages(spark: SparkSession, path: str, keys=DEATH_RECORD_KEYS) -> DataFrame:
+    """Records of feed pages saved as files, one JSON array of record objects per file.
+
+    For feeds that land as fetched page files rather than as a table of
+    bodies.  Read in multi-line mode with a declared all-text record schema
+    (keys matched case-sensitively, a missing key NULL); an empty page adds
+    no rows, and files are split across tasks.
+    """
+    schema = T.StructType([T.StructField(k, _TEXT) for k in keys])
+    return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
 # ---------------------------------------------------------------------------
 # Raw tables
 # ---------------------------------------------------------------------------
