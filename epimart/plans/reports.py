@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from epimart.functions import metrics as M
 from epimart.functions.geography import postal_code
-from epimart.operators.topk import rank_within_groups, top_k, top_k_per_group
+from epimart.operators.topk import rank_all, rank_within_groups, top_k, top_k_per_group
 
 DEFAULT_YEAR = 2021
 DEFAULT_COUNTY_YEAR = 2022
@@ -176,7 +176,7 @@ def top_counties_by_cases(county_summary: DataFrame, state: str | None = None,
         rows = of_year.where(F.col("state") == F.lit(state))
     rows = rows.select(*COUNTY_RANK_COLUMNS)
     if k is None:
-        ranked = rank_within_groups(rows, [], cases_order())
+        ranked = rank_all(rows, cases_order())
     else:
         ranked = top_k(rows, cases_order(), k)
     return ranked.select("rank", *COUNTY_RANK_COLUMNS)

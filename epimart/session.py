@@ -57,3 +57,13 @@ def workspace(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A folder under the workspace that no earlier run has used."""
     return f"{workspace(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session; in local mode one is made if none is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is None:
+        sc.setCheckpointDir(f"{workspace(spark)}/checkpoints")
+        current = sc.getCheckpointDir()
+    return current

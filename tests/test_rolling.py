@@ -53,3 +53,16 @@ def test_all_null_window_is_null(spark):
     df = spark.createDataFrame([("A", dt.date(2022, 1, 1), "01", None)],
                                "g string, d date, k string, v double")
     assert trailing_mean_at_date_heads(df, ["g"], "d", "k", "v", out_col="m").first()["m"] is None
+
+
+def test_rank_all_matches_a_sort(spark):
+    from epimart.operators.topk import rank_all
+    rnd = random.Random(7)
+    rows = [(f"c{i:04d}", None if rnd.random() < 0.1 else rnd.randint(0, 50)) for i in range(500)]
+    df = spark.createDataFrame(rows, "name string, v int")
+    ranked = rank_all(df, [F.col("v").desc_nulls_last(), F.col("name").asc_nulls_last()],
+                      partitions=7).collect()
+    by_rank = [r["name"] for r in sorted(ranked, key=lambda r: r["rank"])]
+    expected = [n for n, _ in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))]
+    assert by_rank == expected
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 501))
