@@ -10,6 +10,7 @@ failure fails the run; a warning does not.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -49,8 +50,13 @@ def publish_layers(spark: SparkSession, models: Models, store: TableStore,
             F.count(F.lit(1)).cast("bigint").alias("row_count"))
         rows.append(counted.select(F.lit(silver_layer).alias("layer"), F.lit(name).alias("model"),
                                    F.lit("view").alias("kind"), "row_count"))
+    # The three marts are independent writes, submitted as concurrent jobs.
+    marts = {name: models.model(name) for name in MART_MODELS}  # plans built here, once
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+        for write in [pool.submit(store.replace, df, gold_layer, name)
+                      for name, df in marts.items()]:
+            write.result()
     for name in MART_MODELS:
-        store.replace(models.model(name), gold_layer, name)
         counted = store.read(gold_layer, name).agg(
             F.count(F.lit(1)).cast("bigint").alias("row_count"))
         rows.append(counted.select(F.lit(gold_layer).alias("layer"), F.lit(name).alias("model"),
