@@ -162,20 +162,26 @@ def poverty_tier(avg_poverty_pct: Column | str) -> Column:
     return F.when(c > 15, "High Poverty").when(c > 10, "Medium Poverty").otherwise("Low Poverty")
 
 
-# Community level labels in order of severity, with their scores.
+# Community level labels in order of severity; the score is the position (1, 2, 3).
 COMMUNITY_LEVELS = ("Low", "Medium", "High")
 
 
 def community_level_score(level: Column | str) -> Column:
     """1, 2, 3 for exactly 'Low', 'Medium', 'High'; any other text or NULL gives NULL."""
     c = _col(level)
-    return (F.when(c == "Low", 1).when(c == "Medium", 2).when(c == "High", 3)).cast("bigint")
+    score = None
+    for value, label in enumerate(COMMUNITY_LEVELS, start=1):
+        score = F.when(c == label, value) if score is None else score.when(c == label, value)
+    return score.cast("bigint")
 
 
 def community_level_label(score: Column | str) -> Column:
     """Inverse of :func:`community_level_score`."""
     c = _col(score)
-    return F.when(c == 1, "Low").when(c == 2, "Medium").when(c == 3, "High")
+    label = None
+    for value, name in enumerate(COMMUNITY_LEVELS, start=1):
+        label = F.when(c == value, name) if label is None else label.when(c == value, name)
+    return label
 
 
 def week_start(d: Column | str) -> Column:

@@ -5,7 +5,6 @@ Deliveries here are made up for the tests.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
