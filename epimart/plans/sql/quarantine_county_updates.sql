@@ -3,8 +3,9 @@ SELECT *
 FROM (
     SELECT *,
            CASE WHEN county_fips IS NULL THEN 'missing_fips'
-                WHEN NOT COALESCE(regexp_matches(date_updated, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$')
-                                  AND TRY_CAST(LEFT(date_updated, 10) AS DATE) IS NOT NULL, FALSE)
+                WHEN date_updated IS NOT NULL
+                     AND NOT COALESCE(regexp_matches(date_updated, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$')
+                                      AND TRY_CAST(LEFT(date_updated, 10) AS DATE) IS NOT NULL, FALSE)
                     THEN 'bad_date'
                 WHEN (county_population IS NOT NULL
                       AND NOT regexp_matches(county_population, '^[+-]?[0-9]+$'))

@@ -39,7 +39,7 @@ def rejection_reason(df: DataFrame):
     for c in MEASURE_TEXT_COLUMNS:
         number_fault = number_fault | bad_number(c, is_decimal_text)
     return (F.when(F.col("county_fips").isNull(), "missing_fips")
-            .when(~F.coalesce(is_date_text("date_updated"), F.lit(False)), "bad_date")
+            .when(F.col("date_updated").isNotNull() & ~is_date_text("date_updated"), "bad_date")
             .when(number_fault, "bad_number"))
 
 
