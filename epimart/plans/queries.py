@@ -416,3 +416,8 @@ def state_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excess_deaths_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.excess_deaths_by_state_year(_models(spark, data_dir).int_deaths_by_state)
+
+
+def hospital_pressure_by_state_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.hospital_pressure_by_state_date(
+        _models(spark, data_dir).int_county_with_demographics)

@@ -83,6 +83,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "county_level_transitions": ("mart_geographic_analysis",),
     "state_week_trend": ("int_deaths_by_state",),
     "excess_deaths_by_state_year": ("int_deaths_by_state",),
+    "hospital_pressure_by_state_date": ("int_county_with_demographics",),
 }
 
 # Jobs whose result is another entry, possibly over a replaced input.

@@ -6,6 +6,8 @@
   the previous week's, with the change.
 * ``excess_deaths_by_state_year``: per state and year, reported deaths against
   the deaths expected from the percent of expected deaths, as counts.
+* ``hospital_pressure_by_state_date``: per state and report date, how many
+  counties report new COVID admissions at or above the high threshold.
 
 Every window here is partitioned by one county or one state and ordered by
 date, over at most one row per report date, so its size is bounded by the
@@ -90,3 +92,33 @@ def excess_deaths_by_state_year(deaths: DataFrame) -> DataFrame:
         F.sum("_expected").cast("bigint").alias("expected_deaths"))
     return per_year.withColumn("excess_deaths",
                                F.col("total_deaths") - F.col("expected_deaths"))
+
+
+# New COVID admissions per 100k at or above which a county's hospital pressure
+# counts as high (the threshold of the high community level).
+HIGH_ADMISSIONS_PER_100K = 20.0
+
+
+def hospital_pressure_by_state_date(county: DataFrame,
+                                    threshold: float = HIGH_ADMISSIONS_PER_100K) -> DataFrame:
+    """Per (state, date_updated): counties reporting admissions, counties at or above the
+    threshold, their share in percent, and the highest county value with its county code.
+
+    A county's value on a date is its greatest reported admissions rate.  Ties
+    for the highest value go to the smallest county code.  Counted per county
+    first (partial aggregation), then per state and date.
+    """
+    per_county = (county.where(F.col("covid_hospital_admissions_per_100k").isNotNull())
+                  .groupBy("state", "date_updated", "county_fips")
+                  .agg(F.max("covid_hospital_admissions_per_100k").alias("admissions")))
+    per_date = per_county.groupBy("state", "date_updated").agg(
+        F.count(F.lit(1)).cast("bigint").alias("counties_reporting"),
+        F.count_if(F.col("admissions") >= threshold).cast("bigint").alias("counties_high"),
+        F.max("admissions").alias("max_admissions_per_100k"),
+        F.min_by("county_fips", F.struct((-F.col("admissions")).alias("a"),
+                                         F.col("county_fips").alias("f")))
+        .alias("county_fips_of_max"))
+    return per_date.select(
+        "state", "date_updated", "counties_reporting", "counties_high",
+        M.percent_of("counties_high", "counties_reporting").alias("high_share_pct"),
+        "max_admissions_per_100k", "county_fips_of_max")
