@@ -64,3 +64,14 @@ def test_results_do_not_depend_on_partitioning(mo):
         assert rows(m.state_date_summary(county.repartition(n))) == base
     rolling = rows(m.rolling_case_rate(county))
     assert rows(m.rolling_case_rate(county.repartition(5))) == rolling
+
+
+def test_refresh_fails_on_an_error_level_check_after_writing(spark, small_dir, scratch_dir):
+    from epimart.plans.pipeline import AUDIT, RefreshFailed
+    store = TableStore(spark, scratch_dir)
+    with pytest.raises(RefreshFailed, match="stg_county_covid.covid_cases_per_100k"):
+        full_refresh(spark, small_dir, store)
+    # the marts and the check results were written before the run failed
+    assert all(store.exists(GOLD, n) for n in MART_MODELS)
+    statuses = {r["status"] for r in store.read(AUDIT, "not_null_checks").collect()}
+    assert statuses == {"pass", "warn", "error"}
