@@ -55,10 +55,11 @@ def start_state_date_partials(spark: SparkSession, landing_dir: str, stg_census:
                               available_now: bool = True) -> StreamingQuery:
     """Append exact partial aggregates of each micro-batch of arriving county records."""
     records = read_county_stream(spark, landing_dir, max_files_per_trigger)
+    census_rows = stg_census.count()  # the broadcast check, once for all micro-batches
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged = m.stage_county_covid(feeds.county_raw(batch))
-        county = m.county_with_demographics(staged, stg_census)
+        county = m.county_with_demographics(staged, stg_census, census_rows)
         store.append_unit(m.county_date_partials(county), SILVER, SUMMARY_PARTIALS, epoch_id)
 
     return _start(records, handle, checkpoint_dir, available_now)
