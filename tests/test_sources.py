@@ -37,3 +37,31 @@ def test_report_cache_reuses_results(spark):
     assert cache.query(text, {"year": 2022}) is not first
     cache.refresh()
     assert cache.query(text, {"year": 2021}) is not first
+
+
+def test_paged_feed_reads_every_record_once(spark, scratch_dir):
+    from epimart.sources.paged import PagedFeedReader, read_paged_feed
+    # a saved feed of 23 made-up records; the file transport serves it in pages
+    records = [{"state": f"S{i:02d}", "covid_19_deaths": str(i)} for i in range(23)]
+    records[5]["covid_19_deaths"] = 12          # a number, not text
+    del records[7]["covid_19_deaths"]           # a missing key
+    path = os.path.join(scratch_dir, "feed.json")
+    with open(path, "w") as f:
+        json.dump(records, f)
+    reader = PagedFeedReader({"location": path, "transport": "file", "page_size": "4"},
+                             ["state"])
+    assert reader.feed_length() == 23
+    assert [(p.start, p.end) for p in reader.partitions()][:2] == [(0, 4), (4, 8)]
+    df = read_paged_feed(spark, path, ["state", "covid_19_deaths"], order_by="state",
+                         page_size=4, pages_per_partition=2, transport="file")
+    rows = {r["state"]: r["covid_19_deaths"] for r in df.collect()}
+    assert len(rows) == 23 and df.rdd.getNumPartitions() == 3
+    assert rows["S05"] == "12" and rows["S07"] is None and rows["S22"] == "22"
+
+
+def test_paged_feed_of_no_records(spark, scratch_dir):
+    from epimart.sources.paged import read_paged_feed
+    path = os.path.join(scratch_dir, "empty.json")
+    with open(path, "w") as f:
+        json.dump([], f)
+    assert read_paged_feed(spark, path, ["state"], "state", transport="file").count() == 0
