@@ -119,6 +119,20 @@ def read_json_pages(spark: SparkSession, path: str, keys=DEATH_RECORD_KEYS) -> D
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def read_census_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Census responses saved as files (one JSON array of arrays per file, header first)
+    in the shape of ``census_rows``: one row per inner array.
+
+    Each file is one response; its identifier is a hash of the file path and its
+    fetch time the file's modification time.  The arrays are parsed JVM-side.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.posexplode(F.from_json("value", "array<array<string>>")).alias("row_no", "cells"))
+    return files.select("response_id", "fetched_at", F.col("row_no").cast("int"), "cells")
+
+
 # ---------------------------------------------------------------------------
 # Raw tables
 # ---------------------------------------------------------------------------

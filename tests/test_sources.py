@@ -65,3 +65,20 @@ def test_paged_feed_of_no_records(spark, scratch_dir):
     with open(path, "w") as f:
         json.dump([], f)
     assert read_paged_feed(spark, path, ["state"], "state", transport="file").count() == 0
+
+
+def test_census_response_files(spark, scratch_dir):
+    # two made-up responses with their columns in different orders
+    header = list(feeds.CENSUS_HEADER)
+    first = [header, ["Alder County, Alabama", "1000", "50000", "40", "1", "2", "3", "4", "5",
+                      "6", "01", "001"]]
+    reordered = [header[::-1], ["003", "01", "6", "5", "4", "3", "2", "1", "30", "70000", "3000",
+                                "Birch County, Alabama"]]
+    for i, response in enumerate((first, reordered)):
+        with open(os.path.join(scratch_dir, f"state-{i}.json"), "w") as f:
+            json.dump(response, f)
+    rows = feeds.read_census_response_files(spark, scratch_dir)
+    assert rows.where("row_no = 0").count() == 2
+    raw = {r["COUNTY"]: r for r in feeds.census_raw(rows).collect()}
+    assert raw["001"]["B01003_001E"] == "1000"
+    assert raw["003"]["B01003_001E"] == "3000" and raw["003"]["NAME"] == "Birch County, Alabama"
