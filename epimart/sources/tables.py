@@ -79,10 +79,14 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def current_version(self, layer: str, name: str) -> str | None:
+        """The newest version folder with a commit marker (newest first, so one or two
+        file-system calls however many versions the table has kept)."""
         table = self.table_dir(layer, name)
-        done = [d for d in self._list_dirs(table)
-                if d.startswith("v=") and self._exists(f"{table}/{d}/{SUCCESS_MARKER}")]
-        return f"{table}/{max(done)}" if done else None
+        for version in sorted((d for d in self._list_dirs(table) if d.startswith("v=")),
+                              reverse=True):
+            if self._exists(f"{table}/{version}/{SUCCESS_MARKER}"):
+                return f"{table}/{version}"
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
