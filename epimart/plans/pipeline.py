@@ -40,7 +40,8 @@ def publish_layers(spark: SparkSession, models: Models, store: TableStore,
     """Publish the models by layer; one row per model: layer, model, kind, row_count.
 
     Views are session views named ``<layer>_<model>``; mart tables are new
-    versions in the store (the previous version stays if a write fails).
+    versions in the store (the previous version stays if a write fails), also
+    registered in the catalog as ``<layer>.<model>`` so SQL can read them.
     """
     silver_layer, gold_layer = layer_name(silver), layer_name(gold)
     rows = []
@@ -57,6 +58,7 @@ def publish_layers(spark: SparkSession, models: Models, store: TableStore,
                       for name, df in marts.items()]:
             write.result()
     for name in MART_MODELS:
+        store.register(gold_layer, name)
         counted = store.read(gold_layer, name).agg(
             F.count(F.lit(1)).cast("bigint").alias("row_count"))
         rows.append(counted.select(F.lit(gold_layer).alias("layer"), F.lit(name).alias("model"),

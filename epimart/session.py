@@ -19,8 +19,12 @@ WORKSPACE_CONF = "epimart.workspace"
 
 
 def build_session(app_name: str = "epimart", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: adaptive execution, UTC, no UI."""
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: adaptive execution, UTC, no UI.
+
+    ``extra`` adds further settings (for example ``spark.sql.warehouse.dir``).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -32,6 +36,8 @@ def build_session(app_name: str = "epimart", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

@@ -114,6 +114,23 @@ class TableStore:
             raise
         return WriteResult(target, int(observation.get["rows"]))
 
+    def register(self, layer: str, name: str) -> str:
+        """Expose the current version of ``layer.name`` in the session catalog as the
+        external table ``<layer>.<name>``, creating the layer's database if missing.
+
+        Only catalog entries change; data files are never touched.  Returns the
+        qualified table name.
+        """
+        path = self.current_version(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
+        qualified = f"`{layer}`.`{name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` "
+                       f"LOCATION '{self.root}/{layer}/_catalog'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        return f"{layer}.{name}"
+
     # -- append-once tables -------------------------------------------------
     # Data of an append-once table lives in ``data/run=<id>/``, one folder per
     # writing run; ``_commits`` logs which (unit, run) pairs are complete.  A

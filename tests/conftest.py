@@ -8,9 +8,10 @@ from epimart.session import WORKSPACE_CONF, build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("epimart-tests", master="local[4]", shuffle_partitions=4)
-    session.sparkContext.setLogLevel("ERROR")
     scratch = tempfile.mkdtemp(prefix="epimart-tests-")
+    session = build_session("epimart-tests", master="local[4]", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+    session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set(WORKSPACE_CONF, scratch)
     yield session

@@ -67,3 +67,13 @@ def test_epoch_units_skip_replays(spark, scratch_dir):
     assert store.append_unit(df, "silver", "log", 0) is False
     assert store.append_unit(df.select((F.col("x") + 1).alias("x")), "silver", "log", 1) is True
     assert sorted(r["x"] for r in store.read_units("silver", "log").collect()) == [1, 2]
+
+
+def test_registered_table_follows_the_current_version(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.replace(spark.createDataFrame([(1,)], "k long"), "GOLD_TEST", "t")
+    assert store.register("GOLD_TEST", "t") == "GOLD_TEST.t"
+    assert [r["k"] for r in spark.table("GOLD_TEST.t").collect()] == [1]
+    store.replace(spark.createDataFrame([(2,), (3,)], "k long"), "GOLD_TEST", "t")
+    store.register("GOLD_TEST", "t")
+    assert sorted(r["k"] for r in spark.table("GOLD_TEST.t").collect()) == [2, 3]
