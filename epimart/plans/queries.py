@@ -421,3 +421,7 @@ def excess_deaths_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame
 def hospital_pressure_by_state_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.hospital_pressure_by_state_date(
         _models(spark, data_dir).int_county_with_demographics)
+
+
+def state_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.state_level_mix(_models(spark, data_dir).int_county_with_demographics)

@@ -8,6 +8,8 @@
   the deaths expected from the percent of expected deaths, as counts.
 * ``hospital_pressure_by_state_date``: per state and report date, how many
   counties report new COVID admissions at or above the high threshold.
+* ``state_level_mix``: per state and report date, the number of counties at
+  each community level.
 
 Every window here is partitioned by one county or one state and ordered by
 date, over at most one row per report date, so its size is bounded by the
@@ -122,3 +124,19 @@ def hospital_pressure_by_state_date(county: DataFrame,
         "state", "date_updated", "counties_reporting", "counties_high",
         M.percent_of("counties_high", "counties_reporting").alias("high_share_pct"),
         "max_admissions_per_100k", "county_fips_of_max")
+
+
+def state_level_mix(county: DataFrame) -> DataFrame:
+    """Per (state, date_updated): counties at each community level, and counties whose
+    rows carry no exact level label.
+
+    A county's level on a date is the greatest score among its rows (so a county
+    reported twice counts once, at its more severe level).  Counted per county
+    first (partial aggregation), then per state and date.
+    """
+    per_county = (county.groupBy("state", "date_updated", "county_fips")
+                  .agg(F.max(M.community_level_score("covid_19_community_level")).alias("score")))
+    counts = [F.count_if(F.col("score") == value).cast("bigint").alias(f"counties_{label.lower()}")
+              for value, label in enumerate(M.COMMUNITY_LEVELS, start=1)]
+    return per_county.groupBy("state", "date_updated").agg(
+        *counts, F.count_if(F.col("score").isNull()).cast("bigint").alias("counties_unknown"))
