@@ -425,3 +425,7 @@ def hospital_pressure_by_state_date(spark: SparkSession, data_dir: str) -> DataF
 
 def state_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.state_level_mix(_models(spark, data_dir).int_county_with_demographics)
+
+
+def county_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.county_case_trend(_models(spark, data_dir).int_county_with_demographics)

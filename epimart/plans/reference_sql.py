@@ -85,6 +85,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "excess_deaths_by_state_year": ("int_deaths_by_state",),
     "hospital_pressure_by_state_date": ("int_county_with_demographics",),
     "state_level_mix": ("int_county_with_demographics",),
+    "county_case_trend": ("int_county_with_demographics",),
 }
 
 # Jobs whose result is another entry, possibly over a replaced input.

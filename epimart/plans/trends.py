@@ -10,6 +10,8 @@
   counties report new COVID admissions at or above the high threshold.
 * ``state_level_mix``: per state and report date, the number of counties at
   each community level.
+* ``county_case_trend``: per county and report date, the case rate next to the
+  county's previous reported rate, and the change.
 
 Every window here is partitioned by one county or one state and ordered by
 date, over at most one row per report date, so its size is bounded by the
@@ -140,3 +142,22 @@ def state_level_mix(county: DataFrame) -> DataFrame:
               for value, label in enumerate(M.COMMUNITY_LEVELS, start=1)]
     return per_county.groupBy("state", "date_updated").agg(
         *counts, F.count_if(F.col("score").isNull()).cast("bigint").alias("counties_unknown"))
+
+
+def county_case_trend(county: DataFrame) -> DataFrame:
+    """Per (county_fips, date_updated) with a case rate: the county's rate that date, its
+    previous reported rate and the change.
+
+    A county's rate on a date is the mean of its non-NULL case rates that date
+    (repeated reports count as often as they occur); dates without a rate are
+    skipped, so the previous rate is from the county's latest earlier date with
+    one.  The state is the greatest state name among the county's rows that date.
+    """
+    per_report = (county.where(F.col("covid_cases_per_100k").isNotNull())
+                  .groupBy("county_fips", "date_updated")
+                  .agg(F.max("state").alias("state"),
+                       M.exact_mean("covid_cases_per_100k").alias("case_rate")))
+    previous = F.lag("case_rate").over(Window.partitionBy("county_fips").orderBy("date_updated"))
+    return (per_report.withColumn("previous_case_rate", previous)
+            .select("state", "county_fips", "date_updated", "case_rate", "previous_case_rate",
+                    (F.col("case_rate") - F.col("previous_case_rate")).alias("case_rate_change")))

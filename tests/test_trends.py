@@ -55,3 +55,13 @@ def test_hospital_pressure_and_level_mix(spark):
     mix = trends.state_level_mix(county).first()
     assert (mix["counties_low"], mix["counties_medium"], mix["counties_high"],
             mix["counties_unknown"]) == (1, 1, 1, 1)
+
+
+def test_county_case_trend(spark):
+    rows = [("Alabama", "01001", D1, 10.0), ("Alabama", "01001", D2, None),
+            ("Alabama", "01001", D3, 12.5), ("Alabama", "01001", D3, 13.5)]
+    county = spark.createDataFrame(rows, "state string, county_fips string, date_updated date, "
+                                         "covid_cases_per_100k double")
+    got = {r["date_updated"]: (r["case_rate"], r["previous_case_rate"], r["case_rate_change"])
+           for r in trends.county_case_trend(county).collect()}
+    assert got == {D1: (10.0, None, None), D3: (13.0, 10.0, 3.0)}
