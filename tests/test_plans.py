@@ -51,3 +51,22 @@ def test_year_filter_reaches_the_deaths_before_aggregation(spark, small_dir):
     from epimart.plans import queries as q
     plan = plan_of(q.entry_top_states_by_deaths(spark, small_dir))
     assert "TakeOrderedAndProject" in plan or "AdaptiveSparkPlan" in plan
+
+
+def test_small_key_sides_are_broadcast(spark, small_dir, mo):
+    from epimart.plans import quality, updates
+    from epimart.sources import feeds
+    typed = updates.valid_county_updates(feeds.read_county_updates(spark, small_dir))
+    merged = plan_of(updates.merge_county_updates(mo.stg_county_covid, typed))
+    repeated = plan_of(quality.repeated_county_keys(mo.stg_county_covid))
+    for plan in (merged, repeated):
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_full_ranking_is_not_a_single_partition_window(spark, small_dir):
+    from epimart.plans import queries as q
+    plan = plan_of(q.county_case_ranking(spark, small_dir))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    # the only window is over the per-partition row counts (one row per partition)
+    assert windows and all("_part" in line and "_n" in line for line in windows)
+    assert plan.count("Exchange SinglePartition") <= 1
