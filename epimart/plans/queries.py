@@ -100,30 +100,37 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def stage_county_covid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed county rows that have a FIPS code (strict casts; repeats kept)."""
     return _models(spark, data_dir).stg_county_covid
 
 
 def stage_covid_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed weekly deaths, one row per place and week-ending date."""
     return _models(spark, data_dir).stg_covid_deaths
 
 
 def stage_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed county demographics with the state name of the two-digit code."""
     return _models(spark, data_dir).stg_census
 
 
 def deaths_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly deaths with COVID and pneumonia shares, without the national total."""
     return _models(spark, data_dir).int_deaths_by_state
 
 
 def county_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County series joined to census demographics, with shares and the county index."""
     return _models(spark, data_dir).int_county_with_demographics
 
 
 def state_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State demographics rolled up from the county census rows."""
     return _models(spark, data_dir).state_census
 
 
 def state_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly state deaths joined to state demographics, with index and impact score."""
     return _models(spark, data_dir).int_state_demographics
 
 
@@ -158,26 +165,32 @@ def healthcare_stress_positive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date: mean measures and distinct reporting counties."""
     return _models(spark, data_dir).state_date_summary
 
 
 def state_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state over all dates: mean case rate and mean poverty share."""
     return _models(spark, data_dir).state_exposure
 
 
 def rolling_case_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date: the row-based seven-row mean case rate."""
     return _models(spark, data_dir).rolling_case_rate
 
 
 def rolling_case_rate_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date: the calendar seven-day mean of daily means."""
     return m.rolling_case_rate_by_days(_models(spark, data_dir).state_date_summary)
 
 
 def approx_state_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state/date summary with an approximate distinct county count."""
     return quality.approx_state_date_summary(_models(spark, data_dir).int_county_with_demographics)
 
 
 def approx_counties_reporting_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: rows and an approximate count of counties."""
     return quality.approx_counties_reporting_by_year(_models(spark, data_dir).stg_county_covid)
 
 
@@ -231,42 +244,51 @@ def refreshed_public_health_kpis(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------------------
 
 def validate_census_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per census response: header, missing names, rows of the wrong width."""
     return feeds.validate_census_responses(feeds.read_census_rows(spark, data_dir))
 
 
 def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine not-null rules on the staging models with failing row counts."""
     mo = _models(spark, data_dir)
     return quality.not_null_checks({name: mo.model(name) for name in
                                     ("stg_county_covid", "stg_covid_deaths", "stg_census")})
 
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rules that pass, warn and fail with an error."""
     return quality.check_summary(not_null_checks(spark, data_dir))
 
 
 def suppressed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged weekly rows with a withheld or unusable COVID death count."""
     return quality.suppressed_counts(_models(spark, data_dir).stg_covid_deaths)
 
 
 def repeated_county_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County keys (FIPS code, date) with more than one staged row."""
     return quality.repeated_county_keys(_models(spark, data_dir).stg_county_covid)
 
 
 def repeated_death_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw weekly records repeated per place and week."""
     return quality.repeated_death_records(_models(spark, data_dir).deaths_raw)
 
 
 def unmatched_county_fips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County codes without a census row, with their row counts."""
     mo = _models(spark, data_dir)
     return quality.unmatched_county_fips(mo.stg_county_covid, mo.stg_census)
 
 
 def unmatched_death_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death places without a census state name, with their weeks."""
     mo = _models(spark, data_dir)
     return quality.unmatched_death_places(mo.int_deaths_by_state, mo.state_census)
 
 
 def week_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State weeks with more than one county report date."""
     return quality.week_fanout_check(_models(spark, data_dir).state_date_summary)
 
 
@@ -299,104 +321,125 @@ def entry_top_states_by_deaths(spark: SparkSession, data_dir: str,
 
 
 def state_year_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: COVID deaths, mean share and mean percent of expected."""
     return reports.order_overview(_overview(_models(spark, data_dir)))
 
 
 def top_states_by_deaths(spark: SparkSession, data_dir: str,
                          year: int = reports.DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """The year's top states by COVID deaths, ranked."""
     return reports.top_states_by_deaths(_overview(_models(spark, data_dir)), year, k)
 
 
 def overview_headline(spark: SparkSession, data_dir: str,
                       year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """States shown, their deaths and mean fatality rate, over the top ten."""
     return reports.overview_headline(
         reports.top_states_by_deaths(_overview(_models(spark, data_dir)), year, 10))
 
 
 def state_map_data(spark: SparkSession, data_dir: str,
                    year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """The year's state totals with postal codes for the map."""
     return reports.state_map_data(_overview(_models(spark, data_dir)), year)
 
 
 def top_states_each_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every year, the top ten states by COVID deaths."""
     return reports.top_states_each_year(_overview(_models(spark, data_dir)))
 
 
 def county_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, county and year: mean case rate, levels and shares."""
     return reports.order_county_summary(_county_summary(_models(spark, data_dir)))
 
 
 def top_counties_by_cases(spark: SparkSession, data_dir: str, state: str | None = None,
                           year: int = reports.DEFAULT_COUNTY_YEAR, k: int = 20) -> DataFrame:
+    """A state's top counties by mean case rate in a year."""
     return reports.top_counties_by_cases(_county_summary(_models(spark, data_dir)), state, year, k)
 
 
 def county_case_ranking(spark: SparkSession, data_dir: str, state: str | None = None,
                         year: int = reports.DEFAULT_COUNTY_YEAR) -> DataFrame:
+    """The full ranking of a state's counties by mean case rate in a year."""
     return reports.top_counties_by_cases(_county_summary(_models(spark, data_dir)), state, year,
                                          None)
 
 
 def top_counties_each_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every state and year, the top twenty counties by mean case rate."""
     return reports.top_counties_each_state(_county_summary(_models(spark, data_dir)))
 
 
 def county_level_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County-year community level taken from the greatest score."""
     return reports.county_level_by_severity(_models(spark, data_dir).mart_geographic_analysis)
 
 
 def report_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States offered by the county report's selector."""
     return reports.report_states(_county_summary(_models(spark, data_dir)))
 
 
 def state_year_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: mean shares, index, impact and highest tier label."""
     return reports.order_vulnerability(_vulnerability_summary(_models(spark, data_dir)))
 
 
 def top_vulnerable_states(spark: SparkSession, data_dir: str,
                           year: int = reports.DEFAULT_YEAR, k: int = 15) -> DataFrame:
+    """The year's fifteen most vulnerable states, ranked."""
     return reports.top_vulnerable_states(_vulnerability_summary(_models(spark, data_dir)), year, k)
 
 
 def rerank_by_impact(spark: SparkSession, data_dir: str,
                      year: int = reports.DEFAULT_YEAR, k: int = 15) -> DataFrame:
+    """The same fifteen states ranked by socioeconomic impact."""
     top = reports.top_vulnerable_states(_vulnerability_summary(_models(spark, data_dir)), year, k)
     return reports.rerank_by_impact(top)
 
 
 def top_vulnerable_states_each_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every year, the fifteen most vulnerable states."""
     return reports.top_vulnerable_states_each_year(_vulnerability_summary(_models(spark, data_dir)))
 
 
 def poverty_vs_cases(spark: SparkSession, data_dir: str,
                      year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Per state for one year: mean poverty share against mean case rate."""
     return _poverty_points(_models(spark, data_dir), year)
 
 
 def top_states_by_cases_and_poverty(spark: SparkSession, data_dir: str,
                                     year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """The top five states by case rate and by poverty share."""
     return reports.top_states_by_cases_and_poverty(_poverty_points(_models(spark, data_dir), year))
 
 
 def outlier_states(spark: SparkSession, data_dir: str,
                    year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """States on either top-five list of the poverty and case-rate plot."""
     points = _poverty_points(_models(spark, data_dir), year)
     return reports.outlier_states(reports.top_states_by_cases_and_poverty(points))
 
 
 def label_outliers(spark: SparkSession, data_dir: str,
                    year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Scatter points labelled with the state name when the state is an outlier."""
     points = _poverty_points(_models(spark, data_dir), year)
     outliers = reports.outlier_states(reports.top_states_by_cases_and_poverty(points))
     return reports.label_outliers(points, outliers)
 
 
 def report_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years offered by each report's year selector."""
     mo = _models(spark, data_dir)
     return reports.report_years(_overview(mo), _county_summary(mo), _vulnerability_summary(mo))
 
 
 def state_week_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly indicators next to the vulnerability tiers of the same state and week."""
     mo = _models(spark, data_dir)
     return reports.state_week_scorecard(mo.mart_public_health_kpis,
                                         mo.mart_demographic_vulnerability)
@@ -407,25 +450,31 @@ def state_week_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def county_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date: counties whose level rose, fell or stayed."""
     return trends.county_level_transitions(_models(spark, data_dir).mart_geographic_analysis)
 
 
 def state_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and week: COVID deaths and share against the previous week."""
     return trends.state_week_trend(_models(spark, data_dir).int_deaths_by_state)
 
 
 def excess_deaths_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: deaths, expected deaths and excess deaths."""
     return trends.excess_deaths_by_state_year(_models(spark, data_dir).int_deaths_by_state)
 
 
 def hospital_pressure_by_state_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date: counties with high COVID admissions."""
     return trends.hospital_pressure_by_state_date(
         _models(spark, data_dir).int_county_with_demographics)
 
 
 def state_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date: counties at each community level."""
     return trends.state_level_mix(_models(spark, data_dir).int_county_with_demographics)
 
 
 def county_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county and report date: case rate against the previous report."""
     return trends.county_case_trend(_models(spark, data_dir).int_county_with_demographics)
