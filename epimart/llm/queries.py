@@ -12,9 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.llm.jaccard_join import near_duplicate_texts
 from epimart.llm.line_dedup import remove_repeated_lines
 from epimart.llm.packing import pack, token_pieces
+from epimart.llm.substring_dedup import remove_repeated_passages
 from epimart.llm.url_filter import judge_urls
+from epimart.llm.vector_dedup import near_duplicate_vectors
 from epimart.llm.word_bpe import encoding_digests
 
 #: Hosts and path starts whose pages are taken or left whatever their URL says.
@@ -49,3 +52,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2,048."""
     return pack(token_pieces(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json")))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings that have the same label."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def ngram_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicate_texts(_table(spark, data_dir, "documents"), k=3, percent=90)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words from earlier ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return remove_repeated_passages(docs, k=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
