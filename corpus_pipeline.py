@@ -1,3 +1,66 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
 
-STAGES = []
+Each stage takes (spark, docs, data_dir) and works on what the one before it kept.  Its result is
+written as Parquet and read again, so a lost executor costs one stage's tasks at most.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from epimart.llm.jaccard_join import near_duplicate_texts
+from epimart.llm.line_dedup import remove_repeated_lines
+from epimart.llm.packing import pack, token_pieces
+from epimart.llm.rule_ensemble import learn_quality, with_quality
+from epimart.llm.substring_dedup import remove_repeated_passages
+from epimart.session import new_run_folder
+
+PASSAGE_WORDS = 50  # shorter repeats, such as quotations and set phrases, stay
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the classifier, learnt from the folder's labels, finds good."""
+    model = learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return with_quality(docs, model, "_quality").where("_quality >= 0.5").select(*docs.columns)
+
+
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without lines in windows of three that stand in an earlier place."""
+    return remove_repeated_lines(docs).select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group that shares four fifths of its 5-word shingles."""
+    groups = near_duplicate_texts(docs.select("doc_id", "text"), k=5, percent=80)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(
+        *docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without passages that stand in one with a smaller id."""
+    return remove_repeated_passages(docs, PASSAGE_WORDS).select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 2,048 tokens."""
+    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+
+STAGES = [
+    ("quality classifier", keep_good_texts),
+    ("line dedup", cut_repeated_lines),
+    ("near-duplicate removal", keep_one_of_near_duplicates),
+    ("substring dedup", cut_repeated_passages),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies all stages to the documents in ``data_dir``."""
+    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), new_run_folder(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from epimart.session import ensure_checkpoint_dir
 
+EDGES_PER_TASK = 1_000_000  # up to so many edges, a step needs no shuffle
+
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -29,6 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = _state(edges)
     while state[0]:
+        if state[0] <= EDGES_PER_TASK:
+            edges = edges.coalesce(1)
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionAll(

@@ -27,14 +27,15 @@ from epimart.llm.components import connected_components
 from epimart.llm.words import blocks, mix, window_hashes, words_of
 from epimart.session import ensure_checkpoint_dir
 
-SHORT = 250  # shingles; shorter texts enter the filter with all of theirs
+SHORT = 160  # shingles; shorter texts enter the filter with all of theirs
 ORDERS = 2
 BLOCK = 512  # sets compared at once
 
 
 def filter_share(percent: int) -> float:
-    """The part of all shingles in the filter: 2.5 times the differences that links allow."""
-    return min(1.0, 2.5 * (100 - percent) / 100)
+    """The part of all shingles in the filter: the differences that links allow, and four standard
+    deviations of how many shingles of a text with ``SHORT`` of them happen to be in it."""
+    return min(1.0, (100 - percent) / 100 + 0.16)
 
 
 def shingle_sets(texts: pa.Array, k: int) -> list[np.ndarray]:

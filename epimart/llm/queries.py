@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from epimart.llm.jaccard_join import near_duplicate_texts
 from epimart.llm.line_dedup import remove_repeated_lines
 from epimart.llm.packing import pack, token_pieces
+from epimart.llm.robust_outliers import quality_outliers
+from epimart.llm.rule_ensemble import held_out, learn_quality, with_quality
 from epimart.llm.substring_dedup import remove_repeated_passages
 from epimart.llm.url_filter import judge_urls
 from epimart.llm.vector_dedup import near_duplicate_vectors
@@ -70,3 +72,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     return remove_repeated_passages(docs, k=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels of two thirds of the ids."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = with_quality(docs, learn_quality(docs, _table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def robust_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it belongs to the bulk of its language and source."""
+    return quality_outliers(_table(spark, data_dir, "documents"))
