@@ -20,7 +20,7 @@ WINDOW = 3
 def _lines(text: Column) -> Column:
     """The lines that hold more than white space, with their numbers."""
     lines = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(
-        i.alias("at"), F.regexp_replace(x, r"^\s+|\s+$", "").alias("line")))
+        i.alias("at"), F.btrim(x, F.lit(" \t\x0b\x0c\r")).alias("line")))
     return F.filter(lines, lambda x: x["line"] != "")
 
 

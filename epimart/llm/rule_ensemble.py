@@ -2,8 +2,8 @@
 
 Small boosted trees over text statistics are grown on a bounded sample of labelled
 texts.  Each path in them is a rule, a conjunction of bounds; a lasso logistic
-regression gives most rules the weight 0.  The rest become one Spark column, so
-every text is scored without leaving the JVM.
+regression gives most rules the weight 0.  The rest become one Spark column
+over the statistics.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.llm.character_shares import NAMES, with_statistics
 from epimart.llm.columns import free_name
-from epimart.llm.text_stats import shares
 
 SAMPLE = 20_000  # labelled texts to learn from, those with the least hashes of their ids
 TREES, DEPTH = 30, 3
@@ -117,14 +117,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
         "doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by SAMPLE
-    statistics = shares(F.col("text"))
-    rows = texts.select("doc_id", "quality", *[c.cast("double").alias(n) for n, c in statistics.items()]).orderBy(
-        F.xxhash64("doc_id"), *statistics).limit(SAMPLE).toPandas()
-    return fit_rules(rows[list(statistics)].to_numpy(float), rows["quality"].to_numpy(float), list(statistics))
+    rows = with_statistics(texts, "s").select("doc_id", "quality", "s.*").orderBy(
+        F.xxhash64("doc_id"), *NAMES).limit(SAMPLE).toPandas()
+    return fit_rules(rows[NAMES].to_numpy(float), rows["quality"].to_numpy(float), NAMES)
 
 
 def with_quality(docs: DataFrame, model: RuleEnsemble, name: str = "score") -> DataFrame:
     """``docs`` with the score (0 to 1, higher is better) of each text; a null text counts as empty."""
     own = free_name(docs, "statistics")
-    measured = docs.withColumn(own, F.struct(*[c.cast("double").alias(n) for n, c in shares(F.col("text")).items()]))
-    return measured.withColumn(name, model.score({n: F.col(own)[n] for n in model.names})).drop(own)
+    return with_statistics(docs, own).withColumn(
+        name, model.score({n: F.col(own)[n] for n in model.names})).drop(own)

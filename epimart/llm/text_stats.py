@@ -7,20 +7,9 @@ again for each element.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
-
-
-def count_of(text: Column, characters: str) -> Column:
-    """How many characters of a text are among ``characters``."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
@@ -31,17 +20,17 @@ def with_counts(docs: DataFrame) -> DataFrame:
     three-word windows that the text holds twice or more).  A null text counts as empty."""
     others = [c for c in docs.columns if c != "text"]
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.translate(x, SPACE, "")) > 0)
+    lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     first = docs.select(
         *others, words_of(text).alias("w"), lines.alias("l"),
-        (F.length(text) - count_of(text, SPACE)).cast("long").alias("word_chars"),
-        count_of(text, SYMBOLS).cast("long").alias("n_symbols"))
+        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
     size = F.size("w")
     w = F.col("w")
     windows = F.when(size >= 3, F.transform(F.sequence(F.lit(0), size - 3), lambda i: F.struct(
         F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("at"))))
     second = first.select(
-        *others, size.cast("long").alias("n_words"), "word_chars", "n_symbols",
+        *others, size.cast("long").alias("n_words"), F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
+        "n_symbols",
         (F.size("l") - F.size(F.array_distinct("l"))).cast("long").alias("n_dup_lines"),
         F.sort_array(windows).alias("s"))
     s = F.col("s")
@@ -53,22 +42,3 @@ def with_counts(docs: DataFrame) -> DataFrame:
     covered = F.transform(p, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - at, F.lit(3))))
     return third.select(*counts, F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast(
         "long").alias("n_repeat_words"))
-
-
-#: What the quality classifier looks at, each as a share so that texts of any length compare.
-def shares(text: Column) -> dict[str, Column]:
-    text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(text), F.lit(1))
-    spaces = count_of(text, SPACE)
-    words = words_of(text)
-    return {
-        "log_chars": F.log1p(F.length(text).cast("double")),
-        "upper": count_of(text, string.ascii_uppercase) / chars,
-        "digits": count_of(text, string.digits) / chars,
-        "marks": count_of(text, ".,;:!?") / chars,
-        "loud_marks": count_of(text, "!?") / chars,
-        "symbols": count_of(text, SYMBOLS + "@^~=+_\\/{}[]") / chars,
-        "word_length": (F.length(text) - spaces) / (spaces + 1),
-        "lines": count_of(text, "\n") / chars,
-        "different_words": F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)),
-    }
