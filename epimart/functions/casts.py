@@ -19,9 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text forms accepted by validation (no surrounding blanks).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,7 +69,8 @@ def lenient_double(c: Column | str) -> Column:
 
 
 def is_integer_text(c: Column | str) -> Column:
-    return _col(c).rlike(INTEGER_TEXT)
+    """Integer text whose value fits a long."""
+    return _col(c).rlike(INTEGER_TEXT) & _col(c).try_cast("bigint").isNotNull()
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.plans import quality, reports, trends, updates
 from epimart.plans import models as m
 from epimart.plans.build import ALL_MODELS, Models
-from epimart.plans.pipeline import GOLD, full_refresh as run_full_refresh, publish_layers as publish
+from epimart.plans.pipeline import GOLD, SILVER, full_refresh as run_full_refresh, layer_name
+from epimart.plans.pipeline import publish_layers as publish, view_name
 from epimart.session import workspace
 from epimart.sources import feeds, ingest
 from epimart.sources.tables import TableStore
@@ -25,7 +26,8 @@ from epimart.sources.tables import TableStore
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
     """The table store of one landing folder (separate folders never share tables)."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return TableStore(spark, f"{workspace(spark)}/stores/{key}")
 
 
@@ -99,29 +101,36 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models
 # ---------------------------------------------------------------------------
 
+def _publish_view(name: str, models: Models) -> DataFrame:
+    """Makes a staging or intermediate model readable by name, and returns it."""
+    model = models.model(name)
+    model.createOrReplaceTempView(view_name(layer_name(SILVER), name))
+    return model
+
+
 def stage_county_covid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed county rows that have a FIPS code (strict casts; repeats kept)."""
-    return _models(spark, data_dir).stg_county_covid
+    return _publish_view("stg_county_covid", _models(spark, data_dir))
 
 
 def stage_covid_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed weekly deaths, one row per place and week-ending date."""
-    return _models(spark, data_dir).stg_covid_deaths
+    return _publish_view("stg_covid_deaths", _models(spark, data_dir))
 
 
 def stage_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed county demographics with the state name of the two-digit code."""
-    return _models(spark, data_dir).stg_census
+    return _publish_view("stg_census", _models(spark, data_dir))
 
 
 def deaths_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly deaths with COVID and pneumonia shares, without the national total."""
-    return _models(spark, data_dir).int_deaths_by_state
+    return _publish_view("int_deaths_by_state", _models(spark, data_dir))
 
 
 def county_with_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """County series joined to census demographics, with shares and the county index."""
-    return _models(spark, data_dir).int_county_with_demographics
+    return _publish_view("int_county_with_demographics", _models(spark, data_dir))
 
 
 def state_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +140,13 @@ def state_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly state deaths joined to state demographics, with index and impact score."""
-    return _models(spark, data_dir).int_state_demographics
+    return _publish_view("int_state_demographics", _models(spark, data_dir))
 
 
 def _write_mart(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     store = store_for(spark, data_dir)
     store.replace(df, GOLD, name)
+    store.register(GOLD, name)
     return store.read(GOLD, name)
 
 

@@ -89,7 +89,7 @@ def overview_headline(top_states: DataFrame) -> DataFrame:
     return top_states.agg(
         F.count(F.lit(1)).cast("bigint").alias("states_shown"),
         F.sum("total_covid_deaths").cast("bigint").alias("total_covid_deaths"),
-        M.exact_mean("avg_fatality_rate").alias("avg_fatality_rate"))
+        F.avg("avg_fatality_rate").alias("avg_fatality_rate"))
 
 
 def state_map_data(overview: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -1,5 +1,4 @@
 -- Headline over the 2021 top ten only.
 SELECT COUNT(*) AS states_shown, CAST(SUM(total_covid_deaths) AS BIGINT) AS total_covid_deaths,
-       CAST(SUM(CAST(avg_fatality_rate AS DECIMAL(18,6))) AS DOUBLE)
-           / COUNT(avg_fatality_rate) AS avg_fatality_rate
+       AVG(avg_fatality_rate) AS avg_fatality_rate
 FROM top_states_by_deaths

@@ -6,8 +6,10 @@ SELECT state, week_ending_date, covid_19_deaths, covid_pct_of_total_deaths,
             - CAST(previous_covid_pct AS DECIMAL(12,2)) AS DOUBLE) AS covid_pct_change
 FROM (
     SELECT state, week_ending_date, covid_19_deaths, covid_pct_of_total_deaths,
-           lag(covid_19_deaths) OVER w AS previous_covid_19_deaths,
-           lag(covid_pct_of_total_deaths) OVER w AS previous_covid_pct
+           CASE WHEN week_ending_date - lag(week_ending_date) OVER w = 7
+                THEN lag(covid_19_deaths) OVER w END AS previous_covid_19_deaths,
+           CASE WHEN week_ending_date - lag(week_ending_date) OVER w = 7
+                THEN lag(covid_pct_of_total_deaths) OVER w END AS previous_covid_pct
     FROM int_deaths_by_state
     WHERE week_ending_date IS NOT NULL
     WINDOW w AS (PARTITION BY state ORDER BY week_ending_date)

@@ -52,12 +52,13 @@ def county_level_transitions(geographic: DataFrame) -> DataFrame:
 def state_week_trend(deaths: DataFrame) -> DataFrame:
     """Per state and week: COVID deaths and share, the previous week's, and the change.
 
-    The previous week is the state's latest earlier week-ending date in the
-    weekly deaths; changes are NULL when either value is NULL.
+    The previous week ended exactly seven days earlier; its values are NULL when the
+    weekly deaths lack it, and changes are NULL when either value is NULL.
     """
     w = Window.partitionBy("state").orderBy("week_ending_date")
-    prev_deaths = F.lag("covid_19_deaths").over(w)
-    prev_share = F.lag("covid_pct_of_total_deaths").over(w)
+    follows = F.datediff("week_ending_date", F.lag("week_ending_date").over(w)) == 7
+    prev_deaths = F.when(follows, F.lag("covid_19_deaths").over(w))
+    prev_share = F.when(follows, F.lag("covid_pct_of_total_deaths").over(w))
     share_change = (F.col("covid_pct_of_total_deaths").cast(M.SHARE)
                     - F.col("previous_covid_pct").cast(M.SHARE)).cast("double")
     return (deaths.where(F.col("week_ending_date").isNotNull())

@@ -15,6 +15,7 @@ Views (the silver layer) are session views named ``<layer>_<model>``.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from dataclasses import dataclass
@@ -45,6 +46,13 @@ class WriteResult:
     rows: int
 
 
+def stream_unit(checkpoint_dir: str, epoch: int) -> int:
+    """The unit of a stream's epoch.  Each stream counts its epochs from 0, so its checkpoint
+    folder, which a restart keeps and another stream lacks, is part of the unit."""
+    digest = hashlib.sha256(f"{checkpoint_dir.rstrip('/')}\n{epoch}".encode()).digest()
+    return int.from_bytes(digest[:8], "big", signed=True)
+
+
 class TableStore:
     """Versioned Parquet tables under ``root``."""
 
@@ -127,8 +135,11 @@ class TableStore:
         qualified = f"`{layer}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` "
                        f"LOCATION '{self.root}/{layer}/_catalog'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        if self.spark.catalog.tableExists(qualified):  # readers never find the table missing
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(qualified)
+        else:
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         return f"{layer}.{name}"
 
     # -- append-once tables -------------------------------------------------
@@ -180,7 +191,7 @@ class TableStore:
         return int(metrics.get("rows") or 0)
 
     def append_unit(self, df: DataFrame, layer: str, name: str, unit: int) -> bool:
-        """Append ``df`` as unit ``unit`` (a stream epoch) unless that unit is committed.
+        """Append ``df`` as unit ``unit`` (see ``stream_unit``) unless that unit is committed.
 
         Returns False when the unit was already committed (a replayed epoch).
         """

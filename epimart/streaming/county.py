@@ -24,7 +24,7 @@ from epimart.plans import models as m
 from epimart.plans import updates
 from epimart.sources import feeds
 from epimart.sources.ingest import BRONZE
-from epimart.sources.tables import TableStore
+from epimart.sources.tables import TableStore, stream_unit
 
 SILVER = "silver"
 SUMMARY_PARTIALS = "state_date_partials"
@@ -60,7 +60,7 @@ def start_state_date_partials(spark: SparkSession, landing_dir: str, stg_census:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         staged = m.stage_county_covid(feeds.county_raw(batch))
         county = m.county_with_demographics(staged, stg_census, census_rows)
-        store.append_unit(m.county_date_partials(county), SILVER, SUMMARY_PARTIALS, epoch_id)
+        store.append_unit(m.county_date_partials(county), SILVER, SUMMARY_PARTIALS, stream_unit(checkpoint_dir, epoch_id))
 
     return _start(records, handle, checkpoint_dir, available_now)
 
@@ -92,8 +92,8 @@ def start_county_updates_stream(spark: SparkSession, landing_dir: str, store: Ta
         batch = batch.persist()
         try:
             store.append_unit(updates.quarantine_county_updates(batch), BRONZE, QUARANTINE_LOG,
-                              epoch_id)
-            store.append_unit(updates.valid_county_updates(batch), SILVER, UPDATE_LOG, epoch_id)
+                              stream_unit(checkpoint_dir, epoch_id))
+            store.append_unit(updates.valid_county_updates(batch), SILVER, UPDATE_LOG, stream_unit(checkpoint_dir, epoch_id))
         finally:
             batch.unpersist()
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epimart.plans.models import DEATH_MEASURES, type_weekly_deaths
 from epimart.sources import feeds
 from epimart.sources.ingest import BRONZE
-from epimart.sources.tables import TableStore
+from epimart.sources.tables import TableStore, stream_unit
 
 SILVER = "silver"
 RECORD_LOG = "death_page_records"
@@ -59,8 +59,8 @@ def start_death_page_ingest(spark: SparkSession, landing_dir: str, store: TableS
     pages = read_page_stream(spark, landing_dir, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        if store.append_unit(feeds.death_records(batch), BRONZE, RECORD_LOG, epoch_id):
-            publish_raw_deaths(store)
+        store.append_unit(feeds.death_records(batch), BRONZE, RECORD_LOG, stream_unit(checkpoint_dir, epoch_id))
+        publish_raw_deaths(store)  # after a replay too: the run before may have stopped in between
 
     return _start(pages, handle, checkpoint_dir, available_now)
 
