@@ -28,9 +28,9 @@ GROUP = ["_lang", "_source"]
 
 #: Transformed statistics, and the deviation that is never held against a text.
 VECTOR = {
-    "word_length": (F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 0.06),
-    "symbols": (F.sqrt(F.col("n_symbols") / (F.col("word_chars") + 1)), 0.03),
-    "repeats": (F.sqrt((F.col("n_repeat_words") + F.col("n_dup_lines")) / (F.col("n_words") + 1)), 0.12),
+    "word_length": ("ln((word_chars + 1) / (n_words + 1))", 0.06),
+    "symbols": ("sqrt(n_symbols / (word_chars + 1))", 0.03),
+    "repeats": ("sqrt((n_repeat_words + n_dup_lines) / (n_words + 1))", 0.12),
 }
 _NAMES = list(VECTOR)
 
@@ -85,7 +85,7 @@ def quality_outliers(docs: DataFrame) -> DataFrame:
                                      F.coalesce("source", F.lit("")).alias(GROUP[1])))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     counts = counts.withColumn("base_failed", failed).withColumns(
-        {name: column.cast("double") for name, (column, _) in VECTOR.items()}).checkpoint()
+        {name: F.expr(made).cast("double") for name, (made, _) in VECTOR.items()}).checkpoint()
     bulk = counts.where("not base_failed")
     n = range(len(_NAMES))
     start = bulk.groupBy(GROUP).agg(*[F.percentile_approx(name, 0.5).alias(f"m_{i}") for i, name in enumerate(_NAMES)])
