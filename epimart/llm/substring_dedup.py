@@ -179,14 +179,10 @@ def _first_documents(table: pa.Table, k: int) -> pa.Table:
     text = np.zeros(ends[-1], dtype=np.int64)
     inside = within_text < np.repeat(size - 1, size)
     text[inside] = symbols[(np.repeat(words.first[chosen], size) + within_text)[inside]] + 1
-    index = FmIndex(text, k)
-    patterns = np.flatnonzero(within_text + k < np.repeat(size, size))
-    low, high = index.ranges(text, patterns, k)
-    holders = np.append(np.repeat(first, size)[index.suffixes], _LAST)
-    ranges, of_pattern = np.unique(low, return_inverse=True)
-    upper = np.zeros(len(ranges), dtype=np.int64)
-    upper[of_pattern] = high
-    earliest = np.minimum.reduceat(holders, np.column_stack([ranges, upper]).ravel())[::2][of_pattern]
+    index = FmIndex(text, k + 1)
+    groups, found = index.windows(text, ends - size, size - k, k)
+    holders = np.repeat(first, size)[index.suffixes]
+    earliest = np.minimum.reduceat(holders, np.flatnonzero(np.append(True, groups[1:] != groups[:-1])))[found]
     windows = size - k
     answers = np.split(earliest, np.cumsum(windows)[:-1])
     out, at = [], 0
