@@ -29,29 +29,34 @@ class Models:
     """The models over three raw tables (upper-case text columns)."""
 
     def __init__(self, county_raw: DataFrame, deaths_raw: DataFrame, census_raw: DataFrame,
-                 census_rows: int | None = None):
-        """``census_rows`` bounds the census row count (one cheap count of the landed or
+                 census_rows: int | None = None, death_records: DataFrame | None = None):
+        """``death_records`` holds the deaths of every page fetch, from which staging chooses
+        (default: those of the raw table, the latest fetches).  ``census_rows`` bounds the census row count (one cheap count of the landed or
         raw census table); it lets the census join be broadcast without another job."""
         self.county_raw = county_raw
         self.deaths_raw = deaths_raw
         self.census_raw = census_raw
         self.census_rows = census_rows
+        self.death_records = deaths_raw if death_records is None else death_records
 
     @classmethod
     def from_landing(cls, spark: SparkSession, data_dir: str) -> "Models":
         """Models over the landed feeds in ``data_dir`` (no raw table is written)."""
         rows = feeds.read_census_rows(spark, data_dir)
         bound = rows.count()  # answered from Parquet footers
+        pages = feeds.read_death_pages(spark, data_dir)
         return cls(
             feeds.county_raw(feeds.read_county_feed(spark, data_dir)),
-            feeds.deaths_raw(feeds.read_death_pages(spark, data_dir)),
+            feeds.deaths_raw(pages),
             feeds.census_raw(rows, row_bound=bound),
             census_rows=bound,
+            death_records=feeds.deaths_of_every_fetch(pages),
         )
 
     def with_county(self, stg_county: DataFrame) -> "Models":
         """The same models with another staged county table (e.g. after merging updates)."""
-        other = Models(self.county_raw, self.deaths_raw, self.census_raw, self.census_rows)
+        other = Models(self.county_raw, self.deaths_raw, self.census_raw, self.census_rows,
+                       self.death_records)
         other.__dict__["stg_county_covid"] = stg_county
         other.__dict__["stg_census"] = self.stg_census
         other.__dict__["stg_covid_deaths"] = self.stg_covid_deaths
@@ -64,7 +69,7 @@ class Models:
 
     @cached_property
     def stg_covid_deaths(self) -> DataFrame:
-        return m.stage_covid_deaths(self.deaths_raw)
+        return m.stage_covid_deaths(self.death_records)
 
     @cached_property
     def stg_census(self) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epimart.plans import quality
 from epimart.plans.build import INTERMEDIATE_MODELS, MART_MODELS, STAGING_MODELS, Models
-from epimart.sources import ingest
+from epimart.sources import feeds, ingest
 from epimart.sources.tables import TableStore, layer_name, view_name
 
 SILVER = "SILVER"
@@ -96,7 +96,8 @@ def full_refresh(spark: SparkSession, data_dir: str, store: TableStore,
     scans are the expensive part.
     """
     report = ingest.ingest_all(spark, data_dir, store)
-    models = Models(*ingest.read_raw_tables(store))
+    models = Models(*ingest.read_raw_tables(store), death_records=feeds.deaths_of_every_fetch(
+        feeds.read_death_pages(spark, data_dir)))
     # Lost blocks of kept models are recomputed from the raw tables.
     reused = [models.stg_covid_deaths, models.stg_census, models.int_county_with_demographics]
     if not keep_shared:

@@ -488,3 +488,9 @@ def state_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county and report date: case rate against the previous report."""
     return trends.county_case_trend(_models(spark, data_dir).int_county_with_demographics)
+
+
+def admissions_lead_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and week: mean county admissions next to the deaths of the following two weeks."""
+    mo = _models(spark, data_dir)
+    return trends.admissions_lead_deaths(mo.stg_county_covid, mo.int_deaths_by_state)

@@ -19,11 +19,12 @@ from epimart.functions.geography import STATES
 DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "state_codes": (),
     "raw_county": (),
-    "raw_deaths": (),
+    "death_records": (),
+    "raw_deaths": ("death_records",),
     "raw_census": (),
     "raw_county_updates": (),
     "stg_county_covid": ("raw_county",),
-    "stg_covid_deaths": ("raw_deaths",),
+    "stg_covid_deaths": ("death_records",),
     "stg_census": ("raw_census", "state_codes"),
     "int_deaths_by_state": ("stg_covid_deaths",),
     "int_county_with_demographics": ("stg_county_covid", "stg_census"),
@@ -86,6 +87,7 @@ DEPENDS_ON: dict[str, tuple[str, ...]] = {
     "hospital_pressure_by_state_date": ("int_county_with_demographics",),
     "state_level_mix": ("int_county_with_demographics",),
     "county_case_trend": ("int_county_with_demographics",),
+    "admissions_lead_deaths": ("stg_county_covid", "int_deaths_by_state"),
 }
 
 # Jobs whose result is another entry, possibly over a replaced input.

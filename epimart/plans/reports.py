@@ -119,12 +119,21 @@ def county_year_summary(geographic: DataFrame) -> DataFrame:
     ``county_level_by_severity`` for the label that agrees with the score.
     """
     rows = geographic.where(F.col("covid_cases_per_100k").isNotNull())
-    return (rows.groupBy("state", "county", M.calendar_year("date_updated").alias("year"))
-            .agg(M.exact_mean("covid_cases_per_100k").alias("avg_cases_per_100k"),
-                 F.max("covid_19_community_level").alias("community_level"),
-                 M.exact_mean("elderly_pct").alias("elderly_pct"),
-                 M.exact_mean("poverty_pct").alias("poverty_pct"),
-                 F.max("community_level_score").alias("community_level_score")))
+    means = {"covid_cases_per_100k": "avg_cases_per_100k", "elderly_pct": "elderly_pct",
+             "poverty_pct": "poverty_pct"}
+    # The greatest of a text column needs sorted rows: it is taken over one row per label.
+    per_label = rows.groupBy("state", "county", M.calendar_year("date_updated").alias("year"),
+                             "covid_19_community_level").agg(
+        F.max("community_level_score").alias("score"),
+        *[F.sum(F.col(c).cast(M.MEASURE)).alias(f"{c}_sum") for c in means],
+        *[F.count(c).alias(f"{c}_count") for c in means])
+    summary = per_label.groupBy("state", "county", "year").agg(
+        F.max("covid_19_community_level").alias("community_level"),
+        F.max("score").alias("community_level_score"),
+        *[F.try_divide(F.sum(f"{c}_sum").cast("double"), F.sum(f"{c}_count")).alias(name)
+          for c, name in means.items()])
+    return summary.select("state", "county", "year", "avg_cases_per_100k", "community_level",
+                          "elderly_pct", "poverty_pct", "community_level_score")
 
 
 def order_county_summary(summary: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ FROM (
            TRY_CAST(TRY_CAST(PNEUMONIA_DEATHS AS DECIMAL(38,0)) AS BIGINT) AS pneumonia_deaths,
            TRY_CAST(TRY_CAST(INFLUENZA_DEATHS AS DECIMAL(38,0)) AS BIGINT) AS influenza_deaths,
            TRY_CAST(PERCENT_OF_EXPECTED_DEATHS AS DOUBLE) AS percent_of_expected_deaths
-    FROM raw_deaths
+    FROM death_records
     WHERE STATE IS NOT NULL AND "GROUP" = 'By Week'
 ) t
 QUALIFY row_number() OVER (

@@ -162,3 +162,28 @@ def county_case_trend(county: DataFrame) -> DataFrame:
     return (per_report.withColumn("previous_case_rate", previous)
             .select("state", "county_fips", "date_updated", "case_rate", "previous_case_rate",
                     (F.col("case_rate") - F.col("previous_case_rate")).alias("case_rate_change")))
+
+
+def admissions_lead_deaths(county: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Per state and week (from Monday): mean county COVID admissions, and the COVID deaths of
+    the weeks one and two later.
+
+    ``county`` holds staged county rows; each counts, repeats included.  Deaths are NULL when the
+    later week has no record or withholds all its counts.  Weeks are calendar weeks: a missing
+    one is not bridged.
+    """
+    def monday(c: str):
+        return F.date_trunc("week", c).cast("date")
+
+    admissions = (county.where("state is not null and date_updated is not null")
+                  .groupBy("state", monday("date_updated").alias("week_start"))
+                  .agg(M.exact_mean("covid_hospital_admissions_per_100k")
+                       .alias("avg_admissions_per_100k")))
+    # Each week's deaths go to the two weeks that look ahead to it, so one aggregate serves both.
+    ahead = deaths.where("covid_19_deaths is not null").select(
+        "state", monday("week_ending_date").alias("week"), "covid_19_deaths",
+        F.explode(F.array(F.lit(1), F.lit(2))).alias("weeks"))
+    later = ahead.groupBy("state", F.date_sub("week", F.col("weeks") * 7).alias("week_start")).agg(
+        *[F.sum(F.when(F.col("weeks") == n, F.col("covid_19_deaths"))).alias(name)
+          for n, name in ((1, "deaths_1_week_later"), (2, "deaths_2_weeks_later"))])
+    return admissions.join(later, ["state", "week_start"], "left")

@@ -179,6 +179,15 @@ def deaths_raw(pages: DataFrame) -> DataFrame:
     return upper_case_names(records.select(*DEATH_RECORD_KEYS))
 
 
+def deaths_of_every_fetch(pages: DataFrame) -> DataFrame:
+    """The records of all page fetches, named as in the raw deaths table.
+
+    Staging chooses among these, so a page fetched again with other values gives the same
+    weekly deaths in a batch run as in a stream, which sees each fetch as it arrives.
+    """
+    return upper_case_names(death_records(pages).select(*DEATH_RECORD_KEYS))
+
+
 def census_headers(rows: DataFrame) -> DataFrame:
     """Header row of each response: ``response_id``, ``header`` (list of names)."""
     return rows.where(F.col("row_no") == 0).select("response_id", F.col("cells").alias("header"))

@@ -70,3 +70,11 @@ def test_full_ranking_is_not_a_single_partition_window(spark, small_dir):
     # the only window is over the per-partition row counts (one row per partition)
     assert windows and all("_part" in line and "_n" in line for line in windows)
     assert plan.count("Exchange SinglePartition") <= 1
+
+
+def test_county_summary_hashes_county_rows(mo):
+    """Only rows already grouped by label are sorted for the greatest label."""
+    from epimart.plans import reports
+    plan = plan_of(reports.county_year_summary(mo.mart_geographic_analysis))
+    below = plan[plan.rindex("SortAggregate"):]
+    assert below.count("HashAggregate") >= 2

@@ -71,8 +71,7 @@ def test_weekly_deaths_stream_keeps_the_staging_choice(spark, scratch_dir):
     run_in_two_phases(spark, scratch_dir, [PHASE_ONE, PHASE_TWO], feeds.DEATH_PAGES_SCHEMA,
                       lambda src, ck: deaths.start_weekly_deaths_stream(spark, src, store, ck,
                                                                         max_files_per_trigger=1))
-    every_fetch = feeds.upper_case_names(
-        feeds.death_records(all_pages(spark)).select(*feeds.DEATH_RECORD_KEYS))
+    every_fetch = feeds.deaths_of_every_fetch(all_pages(spark))
     expected = sorted(map(tuple, stage_covid_deaths(every_fetch).collect()), key=str)
     got = sorted(map(tuple, deaths.current_weekly_deaths(store).collect()), key=str)
     assert got == expected

@@ -65,3 +65,18 @@ def test_county_case_trend(spark):
     got = {r["date_updated"]: (r["case_rate"], r["previous_case_rate"], r["case_rate_change"])
            for r in trends.county_case_trend(county).collect()}
     assert got == {D1: (10.0, None, None), D3: (13.0, 10.0, 3.0)}
+
+
+def test_admissions_lead_deaths(spark):
+    thursday, friday = dt.date(2022, 1, 6), dt.date(2022, 1, 7)
+    county = spark.createDataFrame(
+        [("Alabama", thursday, 10.0), ("Alabama", friday, 20.0), ("Alabama", friday, 20.0), ("Alabama", friday, None),
+         ("Alabama", D3, None), (None, D1, 5.0), ("Alabama", None, 5.0)],
+        "state string, date_updated date, covid_hospital_admissions_per_100k double")
+    deaths = spark.createDataFrame(
+        [("Alabama", dt.date(2022, 1, 8), 99), ("Alabama", dt.date(2022, 1, 15), 7),
+         ("Alabama", dt.date(2022, 1, 22), None), ("Alabama", dt.date(2022, 2, 5), 3), ("Ohio", dt.date(2022, 1, 15), 50)],
+        "state string, week_ending_date date, covid_19_deaths bigint")
+    got = {r["week_start"]: tuple(r)[2:] for r in trends.admissions_lead_deaths(county, deaths).collect()}
+    # The week of 17 January has no death record a week later; two weeks later there is one.
+    assert got == {dt.date(2022, 1, 3): (50 / 3, 7, None), dt.date(2022, 1, 17): (None, None, 3)}
