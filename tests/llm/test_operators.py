@@ -105,9 +105,11 @@ def test_near_duplicate_groups_are_exact(docs, texts, k, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
-def test_components_reach_the_smallest_id(spark):
+@pytest.mark.parametrize("edges_per_task", [1_000_000, 41, 0])
+def test_components_reach_the_smallest_id(spark, edges_per_task):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (95, 100), (7, 7), (None, 3)]
-    found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    table = spark.createDataFrame(edges, "a long, b long")
+    found = {r.id: r.component for r in connected_components(table, edges_per_task).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {100: 90, 95: 90}
 
 
