@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from epimart.llm.fm_index import FmIndex
-from epimart.llm.words import Words, blocks, mix, window_hashes, within, words_of
+from epimart.llm.words import Words, blocks, mix, span_hashes, window_hashes, within, words_of
 from epimart.session import ensure_checkpoint_dir
 
 ANCHOR_WORDS = 5
@@ -107,10 +107,7 @@ class _Unit:
             starts, docs, split = np.repeat(starts, each) + offset, np.repeat(docs, each), np.repeat(split, each)
             windows, key = np.where(split, 1, np.repeat(windows, each)), np.repeat(key, each)
             key = np.where(split, window_hashes(self.words.hashes, k)[starts], key)
-        content = np.empty(len(starts), dtype=np.uint64)
-        for n in np.unique(windows):
-            those = np.flatnonzero(windows == n)
-            content[those] = window_hashes(self.words.hashes, int(n) + k - 1)[starts[those]] + np.uint64(n)
+        content = span_hashes(self.words.hashes, starts, windows + k - 1)
         _, chosen, piece = np.unique(content, return_index=True, return_inverse=True)
         return starts, windows, docs, (mix(key) % np.uint64(shards)).astype(np.int64), chosen, piece
 
@@ -166,10 +163,7 @@ def _first_documents(table: pa.Table, k: int) -> pa.Table:
     sizes = np.diff(words.first)
     _, symbols = np.unique(words.hashes, return_inverse=True)
     # Equal pieces are one text of the index, which belongs to the first document that holds it.
-    content = np.empty(len(texts), dtype=np.uint64)
-    for n in np.unique(sizes):
-        those = np.flatnonzero(sizes == n)
-        content[those] = window_hashes(words.hashes, int(n))[words.first[those]] + np.uint64(n)
+    content = span_hashes(words.hashes, words.first[:-1], sizes)
     _, chosen, piece = np.unique(content, return_index=True, return_inverse=True)
     first = np.full(len(chosen), _LAST)
     np.minimum.at(first, piece, docs)

@@ -123,6 +123,16 @@ def window_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each sequence of ``lengths`` values from ``starts`` on, in time that no length changes."""
+    n = len(hashes)
+    power, unpower = (_POWER, _UNPOWER) if n < len(_POWER) else (
+        _powers(n + 1, _BASE), _powers(n + 1, pow(_BASE, -1, 1 << 64)))
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * power[:n], out=sums[1:])
+    return mix((sums[starts + lengths] - sums[starts]) * unpower[starts] + lengths.astype(np.uint64))
+
+
 def within(first: np.ndarray, k: int) -> np.ndarray:
     """The positions at which a sequence of ``k`` values lies within one text, in order."""
     n = int(first[-1]) - k + 1

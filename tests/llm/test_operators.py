@@ -24,6 +24,7 @@ from epimart.llm.substring_dedup import remove_repeated_passages
 from epimart.llm.url_filter import judge_urls
 from epimart.llm.vector_dedup import near_duplicate_vectors
 from epimart.llm.word_bpe import word_bpe
+from epimart.llm.words import span_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, lines string, n_words int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +74,14 @@ def test_tokenizers_agree_with_the_library():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_equal_spans_have_equal_hashes():
+    values = np.random.default_rng(4).integers(1, 3, 60).astype(np.uint64)
+    spans = [(a, n) for a in range(60) for n in range(1, 61 - a)]
+    found = span_hashes(values, *np.array(spans).T)
+    assert len(set(found.tolist())) == len({tuple(values[a:a + n].tolist()) for a, n in spans}) == len(
+        {(h, *values[a:a + n].tolist()) for h, (a, n) in zip(found.tolist(), spans)})
+
+
 @pytest.mark.parametrize("k", [4, 13])
 def test_passages_of_earlier_documents_go(docs, texts, k):
     split = [WORD.findall(t or "") for t in texts]
