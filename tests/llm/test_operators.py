@@ -185,6 +185,19 @@ def test_outliers_leave_the_bulk(spark):
     assert found[61].base_failed and found[62].base_failed and len(found) == 63
 
 
+def test_outliers_of_small_sources_leave(spark):
+    r = random.Random(3)
+    text = lambda length: " ".join("".join(r.choices("abcdefghij", k=r.randint(2, length))) for _ in range(120))
+    # A source with few texts in a common language, and languages with few texts.
+    groups = [("en", "large")] * 60 + [("en", "small")] * 5 + [("fr", "s")] * 4 + [(None, None)]
+    rows = [(i, text(8), *group) for i, group in enumerate(groups)]
+    rows += [(100, text(60), "en", "small"), (101, text(60), "en", "single"), (102, text(60), "fr", "s"), (103, text(60), None, "s")]
+    schema = "doc_id long, text string, lang string, source string"
+    rejected = lambda rows: {r.doc_id for r in quality_outliers(spark.createDataFrame(rows, schema)).collect() if not r.kept}
+    assert rejected(rows) == {100, 101, 102, 103}
+    assert rejected([*rows[:5], rows[-1]]) == {103}  # few texts in all
+
+
 def test_url_rules_and_terms(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "com/fr/": "allow"}
     urls = ["http://A.example.ORG/es/1?x", "http://example.org#casino", "http://casino.com/fr/", "http://x.com/casino",
