@@ -1,9 +1,9 @@
 """Quality rules from robust multivariate statistics, in DataFrame operations only.
 
 Within each language and source, a minimum-covariance-determinant estimate
-describes the bulk of the texts: starting from medians, the three quarters of the
-texts nearest to the centre give the next centre and covariance, and so on; no
-such step raises the determinant.  A text far from the bulk by its Mahalanobis
+describes the bulk of the texts: starting from medians, the half of the texts
+nearest to the centre gives the next centre and covariance, and so on; no such
+step raises the determinant.  A text far from the bulk by its Mahalanobis
 distance is rejected.  Where a language and source have too few texts to describe
 a bulk, that of the language decides, and for rare languages that of all texts.
 """
@@ -20,7 +20,7 @@ from epimart.session import ensure_checkpoint_dir
 
 MIN_WORDS = 50
 MOST_REPEATED = 50     # percent of the words
-BULK = 0.75
+BULK = 0.5             # a larger part takes in outliers sooner: those of a source can be nearly half of its texts
 STEPS = 3
 CUTOFF = 25.9          # one in 100,000 normal texts lies beyond: chi-squared, 3 degrees of freedom
 MEDIAN = 2.366         # of chi-squared with 3 degrees of freedom

@@ -198,6 +198,15 @@ def test_outliers_of_small_sources_leave(spark):
     assert rejected([*rows[:5], rows[-1]]) == {103}  # few texts in all
 
 
+def test_many_alike_outliers_leave(spark):
+    r = random.Random(4)
+    # Made up: two fifths of the source are texts in which a symbol follows each word.
+    text = lambda end: " ".join("".join(r.choices("abcdefghij", k=r.randint(2, 8))) + end for _ in range(120))
+    rows = [(i, text("###" if i < 40 else ""), "en", "s") for i in range(100)]
+    found = quality_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(40))
+
+
 def test_url_rules_and_terms(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "com/fr/": "allow"}
     urls = ["http://A.example.ORG/es/1?x", "http://example.org#casino", "http://casino.com/fr/", "http://x.com/casino",
