@@ -3,8 +3,8 @@
 A rule names a host and the start of a path, such as ``example.org/es/``.  It
 fits that host and its subdomains; of those that fit, the longest decides.  Other
 URLs are judged by an Aho-Corasick automaton that finds all terms in one pass.  A
-term counts where no letter or digit touches it; one strict term rejects, and so
-do several different soft ones.
+term counts, in any of its forms, where no letter or digit touches it; one strict
+term rejects, and so do several different soft ones.
 """
 
 from __future__ import annotations
@@ -18,12 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Terms of which one is enough to reject a URL.
-STRICT_TERMS = ("adult", "casino", "cheap-pills", "escort", "hardcore", "hentai", "malware", "phishing", "porn",
-                "porno", "sexcam", "spam-farm", "viagra", "warez", "xxx")
-#: Terms that reject a URL together.
-SOFT_TERMS = ("bet", "betting", "bonus", "cheap", "crack", "dating", "deals", "discount", "download", "farm", "free",
-              "jackpot", "keygen", "loans", "pills", "poker", "sex", "spam", "torrent", "win")
+#: Terms of which one is enough to reject a URL.  Other forms of a term follow it after a space.
+STRICT_TERMS = (
+    "adserver adservers", "adult adults", "casino casinos", "cheap-pills cheap-pill", "escort escorts escorting",
+    "hardcore", "hentai", "malware malwares", "phishing", "porn porns", "porno pornos", "sexcam sexcams",
+    "spam-farm spam-farms", "viagra", "warez", "xxx")
+#: Terms that reject a URL together: gambling, cheap offers and the like, then advertising and tracking.
+SOFT_TERMS = (
+    "bet bets", "betting bettings", "bonus bonuses", "cheap cheaper cheapest", "crack cracks cracked cracking",
+    "dating", "deals deal", "discount discounts discounted", "download downloads downloaded downloading",
+    "farm farms farming", "free freebie freebies", "jackpot jackpots", "keygen keygens", "loans loan", "pills pill",
+    "poker pokers", "sex sexes", "spam spams spammed spamming spammer spammers",
+    "torrent torrents", "win wins winning winnings winner winners",
+    "ad ads", "advert adverts advertise advertised advertiser advertisers advertising advertisement advertisements",
+    "affiliate affiliates", "analytics", "banner banners", "beacon beacons", "clickbait", "pixel pixels",
+    "popunder popunders", "popup popups", "promo promos promotion promotions", "retargeting",
+    "sponsor sponsors sponsored", "telemetry", "track tracks tracked tracking tracker trackers")
 SOFT_LIMIT = 2
 
 _PARTS = re.compile(r"://([^/?#]*)([^?#]*)")
@@ -39,7 +49,8 @@ class UrlJudge:
             self.rules.setdefault(host, []).append((slash + path, rule, verdict))
         self.terms = ahocorasick.Automaton()
         for term, is_strict in [*((t, False) for t in soft), *((t, True) for t in strict)]:
-            self.terms.add_word(term, (term, is_strict))
+            for form in term.split():
+                self.terms.add_word(form, (form, term.split()[0], is_strict))
         self.terms.make_automaton()
         self.soft_limit, self.any_terms = soft_limit, bool(strict or soft)
 
@@ -57,8 +68,8 @@ class UrlJudge:
         """The different strict and soft terms in a URL."""
         found: tuple[set[str], set[str]] = set(), set()
         text = url.translate(_LOWER)
-        for last, (term, is_strict) in self.terms.iter(text) if self.any_terms else ():
-            start = last - len(term)
+        for last, (form, term, is_strict) in self.terms.iter(text) if self.any_terms else ():
+            start = last - len(form)
             if (start < 0 or text[start] not in _NAMES) and text[last + 1:last + 2] not in tuple(_NAMES):
                 found[not is_strict].add(term)
         return sorted(found[0]), sorted(found[1])
@@ -78,7 +89,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str]
     """page_id, host, path, rule, verdict (allow or block) and the terms found, a row for each page.
 
     ``rules`` maps a host and path start to its verdict.  A URL that is null or has no ``://`` has
-    an empty host and path; an empty path fits no rule that names one.
+    an empty host and path; an empty path fits no rule that names one.  An entry of ``strict`` or
+    ``soft`` is a term and, after spaces, its other forms, which count as the same term.
     """
     names = ["page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms"]
     kinds = [pa.string()] * 4 + [pa.list_(pa.string())] * 2

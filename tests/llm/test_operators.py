@@ -218,6 +218,14 @@ def test_url_rules_and_terms(spark):
     assert found[7][:3] == ("", "", None)
 
 
+def test_url_terms_count_in_all_forms(spark):
+    urls = ["http://free-bets.x.com/", "http://ads-track.x.com/", "http://x.com/casinos", "http://x.com/loan/bonuses",
+            "http://banners.x.com/tracker", "http://x.com/bet/bets", "http://x.com/tracks", "http://x.com/alphabets-free"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {}).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * 5 + ["allow"] * 3
+    assert found[0].soft_terms == ["bet", "free"] and found[5].soft_terms == ["bet"]
+
+
 def test_vector_links_match_brute_force(spark):
     r = np.random.default_rng(3)
     base = r.standard_normal((20, 16))
