@@ -27,6 +27,7 @@ from epimart.llm.byte_tokens import byte_encoder
 from epimart.session import ensure_checkpoint_dir
 
 START, END = "<|im_start|>", "<|im_end|>"
+PATH_BYTES = 16 << 20  # of paths and texts in a batch
 
 
 def escape(text: str) -> str:
@@ -57,24 +58,31 @@ def parse_turn(formatted: str) -> tuple[str, str]:
     return _role(line), unescape(rest.removesuffix(f"{END}\n"))
 
 
-def _paths(chats: DataFrame) -> DataFrame:
-    """Each turn with its node's path: a 16-byte digest per turn from the first to its own."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for conv_id, turns in zip(batch["conv_id"].to_pylist(), batch["turns"].to_pylist()):
-                node, path = b"", b""
-                for i, turn in enumerate(turns):
-                    own = repr((turn["role"], turn["text"])).encode("utf-8", "surrogatepass")
-                    node = hashlib.blake2b(node + own, digest_size=16).digest()
-                    path += node
-                    rows.append((conv_id, path, node, turn["role"], turn["text"], i + 1 == len(turns)))
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.string(), pa.string(), pa.bool_())
-            names = ["conv_id", "path", "node", "role", "text", "last"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+def path_rows(batches: Iterator[pa.RecordBatch], most_bytes: int = PATH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Each turn with its node's path: a 16-byte digest per turn from the first to its own.
 
-    return chats.mapInArrow(run, "conv_id long, path binary, node binary, role string, text string, last boolean")
+    Paths of long conversations are long, so a batch ends once it holds ``most_bytes``.
+    """
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.string(), pa.string(), pa.bool_())
+        names = ["conv_id", "path", "node", "role", "text", "last"]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+
+    rows, held = [], 0
+    for batch in batches:
+        for conv_id, turns in zip(batch["conv_id"].to_pylist(), batch["turns"].to_pylist()):
+            node, path = b"", b""
+            for i, turn in enumerate(turns):
+                own = repr((turn["role"], turn["text"])).encode("utf-8", "surrogatepass")
+                node = hashlib.blake2b(node + own, digest_size=16).digest()
+                path += node
+                rows.append((conv_id, path, node, turn["role"], turn["text"], i + 1 == len(turns)))
+                held += len(path) + len(own)
+                if held >= most_bytes:
+                    yield made(rows)
+                    rows, held = [], 0
+    if rows:
+        yield made(rows)
 
 
 def _with_starts(nodes: DataFrame) -> DataFrame:
@@ -107,14 +115,18 @@ def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame
     number keep an order by role and text.  The stream has a row per tree node: node, start,
     n_tokens, position, attends (array of start and end), ids, and loss_from and loss_to, the
     range of ids that trains the model (an assistant's text).  The second table maps conv_id to
-    its last node.  Rows without a conv_id are one conversation.
+    its last node.  Each row without a conv_id is a conversation of its own.
     """
     ensure_checkpoint_dir(turns.sparkSession)
     chats = turns.select(
         F.col("conv_id").cast("long"), F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                                                 F.coalesce("text", F.lit("")).alias("text")).alias("t")
-    ).groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    paths = _paths(chats.select("conv_id", "turns")).checkpoint()
+    )
+    alone = chats.where("conv_id is null").select("conv_id", F.array("t").alias("turns"))
+    chats = chats.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    paths = chats.unionAll(alone).mapInArrow(
+        lambda batches: path_rows(batches),
+        "conv_id long, path binary, node binary, role string, text string, last boolean").checkpoint()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(tokenizer)
@@ -166,10 +178,11 @@ def read_chats(stream: DataFrame, ends: DataFrame, tokenizer: str) -> DataFrame:
 
     turns = stream.select("start", "ids", "loss_from", "loss_to").mapInArrow(
         decode, "start long, role string, text string, loss string, formatted_chars long")
+    ends = ends.withColumn("chat", F.monotonically_increasing_id())  # several can lack a conv_id
     seen = ends.join(stream.select("node", F.concat("attends.start", F.array("start")).alias("starts")), "node").select(
-        "conv_id", F.explode("starts").alias("start"))
-    return seen.join(turns, "start").groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "role", "text", "loss", "formatted_chars"))).alias("turns"))
+        "chat", "conv_id", F.explode("starts").alias("start"))
+    return seen.join(turns, "start").groupBy("chat", "conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "role", "text", "loss", "formatted_chars"))).alias("turns")).drop("chat")
 
 
 def chat_digests(turns: DataFrame, tokenizer: str) -> DataFrame:

@@ -9,11 +9,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from epimart.llm.byte_tokens import byte_encoder
-from epimart.llm.chat_tree import format_chats, format_turn, parse_turn, read_chats
+from epimart.llm.chat_tree import format_chats, format_turn, parse_turn, path_rows, read_chats
 from epimart.llm.components import connected_components
 from epimart.llm.jaccard_join import near_duplicate_texts
 from epimart.llm.line_dedup import remove_repeated_lines
@@ -164,6 +165,25 @@ def test_chats_share_beginnings_and_read_back(spark):
     assert [t.loss for t in found[3]] == ["", hostile, ""]
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made up turns; two of them are alike.
+    rows = [(None, 0, "user", "a"), (None, 1, "user", "b"), (None, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "user", "b")]
+    stream, ends = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
+                                file("byte_bpe_50k.json"))
+    found = [(r.conv_id, [t.text for t in r.turns]) for r in read_chats(stream, ends, file("byte_bpe_50k.json")).collect()]
+    assert sorted(found, key=str) == [(1, ["a", "b"]), (None, ["a"]), (None, ["a"]), (None, ["b"])]
+
+
+def test_paths_of_long_conversations_come_in_small_batches():
+    turns = [{"role": "user", "text": str(i)} for i in range(300)]  # made up
+    chats = pa.RecordBatch.from_pylist([{"conv_id": 1, "turns": turns}, {"conv_id": 2, "turns": turns[:2]}])
+    made = list(path_rows(iter([chats]), 20_000))
+    assert max(sum(map(len, b["path"].to_pylist())) for b in made) < 25_000
+    rows = [r for b in made for r in b.to_pylist()]
+    assert [len(r["path"]) for r in rows] == [16 * i for i in range(1, 301)] + [16, 32]
+    assert [i for i, r in enumerate(rows) if r["last"]] == [299, 301]
+
+
 def test_rules_find_the_signal(spark, nothing):
     r = np.random.default_rng(1)
     x = r.random((1500, 4))
