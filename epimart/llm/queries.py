@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.llm.chunked_bpe import chunked_encoding_digests
 from epimart.llm.jaccard_join import near_duplicate_texts
 from epimart.llm.line_dedup import remove_repeated_lines
 from epimart.llm.packing import pack, token_pieces
@@ -23,7 +24,7 @@ from epimart.llm.vector_dedup import near_duplicate_vectors
 from epimart.llm.word_bpe import encoding_digests
 
 #: Hosts and path starts whose pages are taken or left whatever their URL says.
-URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow",
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
              "com/fr/": "allow", "com/de/": "block"}
 
 
@@ -40,6 +41,11 @@ def word_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding_digests(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
+def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of the byte-level ids and the decoded bytes of every document."""
+    return chunked_encoding_digests(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier window of three."""
     return remove_repeated_lines(_table(spark, data_dir, "documents")).select(
