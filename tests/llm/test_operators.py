@@ -9,12 +9,12 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epimart.llm.byte_tokens import byte_encoder
-from epimart.llm.chat_tree import format_chats, format_turn, parse_turn, path_rows, read_chats
+from epimart.llm.chat_tree import format_chats, format_turn, parse_turn, read_chats
 from epimart.llm.components import connected_components
 from epimart.llm.jaccard_join import near_duplicate_texts
 from epimart.llm.line_dedup import remove_repeated_lines
@@ -160,9 +160,16 @@ def test_chats_share_beginnings_and_read_back(spark):
     assert len(nodes) == 4  # eight turns, four different beginnings
     assert [n.start for n in nodes] == [sum(m.n_tokens for m in nodes[:i]) for i in range(4)]
     assert all(n.position == sum(end - start for start, end in n.attends) for n in nodes)
-    found = {r.conv_id: r.turns for r in read_chats(stream, ends, file("byte_bpe_50k.json")).collect()}
-    assert {c: [(t.role, t.text) for t in turns] for c, turns in found.items()} == chats
-    assert [t.loss for t in found[3]] == ["", hostile, ""]
+    found = turns_of(read_chats(stream, ends, file("byte_bpe_50k.json")))
+    assert {int(c): [(t.role, t.text) for t in turns] for c, turns in found.items()} == chats
+    assert [t.loss for t in found["3"]] == ["", hostile, ""]
+
+
+def turns_of(read):
+    found = {}
+    for r in sorted(read.collect(), key=lambda r: r.start):
+        found.setdefault(r.chat, []).append(r)
+    return found
 
 
 def test_turns_without_a_conversation_stay_apart(spark):
@@ -170,18 +177,36 @@ def test_turns_without_a_conversation_stay_apart(spark):
     rows = [(None, 0, "user", "a"), (None, 1, "user", "b"), (None, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "user", "b")]
     stream, ends = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
                                 file("byte_bpe_50k.json"))
-    found = [(r.conv_id, [t.text for t in r.turns]) for r in read_chats(stream, ends, file("byte_bpe_50k.json")).collect()]
-    assert sorted(found, key=str) == [(1, ["a", "b"]), (None, ["a"]), (None, ["a"]), (None, ["b"])]
-
-
-def test_paths_of_long_conversations_come_in_small_batches():
-    turns = [{"role": "user", "text": str(i)} for i in range(300)]  # made up
-    chats = pa.RecordBatch.from_pylist([{"conv_id": 1, "turns": turns}, {"conv_id": 2, "turns": turns[:2]}])
-    made = list(path_rows(iter([chats]), 20_000))
-    assert max(sum(map(len, b["path"].to_pylist())) for b in made) < 25_000
-    rows = [r for b in made for r in b.to_pylist()]
-    assert [len(r["path"]) for r in rows] == [16 * i for i in range(1, 301)] + [16, 32]
-    assert [i for i, r in enumerate(rows) if r["last"]] == [299, 301]
+    found = turns_of(read_chats(stream, ends, file("byte_bpe_50k.json"))).values()
+    assert sorted(((t[0].conv_id, [x.text for x in t]) for t in found), key=str) == [
+        (1, ["a", "b"]), (None, ["a"]), (None, ["a"]), (None, ["b"])]
+
+
+def test_branching_chats_see_their_own_turns_only(spark):
+    r = random.Random(6)
+    chats = {0: ["0"]}  # made up; many chats leave an earlier one at any of its turns
+    for c in range(1, 60):
+        before = chats[r.randrange(c)]
+        chats[c] = before[:r.randrange(len(before) + 1)] + [str(r.randrange(3)) for _ in range(r.randrange(1, 5))]
+    rows = [(c, i, "user", t, "clashes") for c, turns in chats.items() for i, t in enumerate(turns)]
+    schema = "conv_id long, turn long, role string, text string, node string"
+    stream, ends = format_chats(spark.createDataFrame(rows, schema), file("byte_bpe_50k.json"))
+    nodes = {n.start: n for n in stream.collect()}
+    assert len(nodes) == len({tuple(t[:i + 1]) for t in chats.values() for i in range(len(t))})
+    found = turns_of(read_chats(stream, ends, file("byte_bpe_50k.json")))
+    assert {int(c): [t.text for t in turns] for c, turns in found.items()} == chats
+    for turns in found.values():
+        before = [nodes[t.start] for t in turns]
+        for i, node in enumerate(before):
+            seen = {at for start, end in node.attends for at in range(start, end)}
+            assert seen == {at for n in before[:i] for at in range(n.start, n.start + n.n_tokens)} and len(seen) == node.position
+
+
+def test_long_chats_need_one_interval_a_turn(spark):
+    rows = spark.range(20_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"),
+                                      F.col("id").cast("string").alias("text"))  # made up
+    stream, _ = format_chats(rows.unionAll(rows.where("turn < 9000").withColumn("conv_id", F.lit(2))), file("byte_bpe_50k.json"))
+    assert stream.agg(F.count(F.lit(1)), F.sum(F.size("attends"))).first() == (20_000, 19_999)
 
 
 def test_rules_find_the_signal(spark, nothing):
