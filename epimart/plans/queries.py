@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.plans import quality, reports, trends, updates
+from epimart.plans import coverage, disparities, forecast, quality, reports, revisions, trends, updates
 from epimart.plans import models as m
 from epimart.plans.build import ALL_MODELS, Models
 from epimart.plans.pipeline import GOLD, SILVER, full_refresh as run_full_refresh, layer_name
@@ -216,9 +216,12 @@ def quarantine_county_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ingest.BRONZE, "county_updates_quarantine")
 
 
+def _typed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.valid_county_updates(feeds.read_county_updates(spark, data_dir))
+
+
 def _merged(spark: SparkSession, data_dir: str, mo: Models) -> DataFrame:
-    typed = updates.valid_county_updates(feeds.read_county_updates(spark, data_dir))
-    return updates.merge_county_updates(mo.stg_county_covid, typed)
+    return updates.merge_county_updates(mo.stg_county_covid, _typed_updates(spark, data_dir))
 
 
 def merge_county_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,3 +497,47 @@ def admissions_lead_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and week: mean county admissions next to the deaths of the following two weeks."""
     mo = _models(spark, data_dir)
     return trends.admissions_lead_deaths(mo.stg_county_covid, mo.int_deaths_by_state)
+
+
+# ---------------------------------------------------------------------------
+# Revisions, coverage, disparities and forecast
+# ---------------------------------------------------------------------------
+
+def county_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each county report with the time it was valid; return the table."""
+    store = store_for(spark, data_dir)
+    history = revisions.county_revisions(_models(spark, data_dir).stg_county_covid, _typed_updates(spark, data_dir))
+    store.replace(history, "silver", "county_revisions")
+    return store.read("silver", "county_revisions")
+
+
+def state_report_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and report date, the figures as they stood after each change."""
+    return revisions.state_report_vintages(county_revision_history(spark, data_dir))
+
+
+def county_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of weeks without a county report, and how many of them arrived later."""
+    return coverage.county_reporting_gaps(_models(spark, data_dir).stg_county_covid, _typed_updates(spark, data_dir))
+
+
+def national_deaths_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the national death count against the sum over all places."""
+    return coverage.national_deaths_reconciliation(_models(spark, data_dir).stg_covid_deaths)
+
+
+def poverty_case_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level and year, how poverty shares and case rates go together."""
+    mo = _models(spark, data_dir)
+    return disparities.poverty_case_correlation(mo.mart_demographic_vulnerability, mo.mart_geographic_analysis)
+
+
+def exposure_by_population_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, year and population group, the case rate that the group lived with."""
+    mo = _models(spark, data_dir)
+    return disparities.exposure_by_population_group(mo.stg_county_covid, mo.stg_census)
+
+
+def forecast_county_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's admissions two weeks ahead, and a year of past forecasts."""
+    return forecast.forecast_county_admissions(_models(spark, data_dir).stg_county_covid)

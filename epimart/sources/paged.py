@@ -14,12 +14,14 @@ in parallel and no record passes through the driver:
   offset until its range is done or a page comes back empty.
 
 Records become rows of text columns named by the declared schema; a missing key
-gives NULL and non-text JSON values keep their JSON text.  Ordering by a unique
-column keeps pages stable while they are read.
+gives NULL and non-text JSON values keep their JSON text.  The order must be
+total: name a unique column last, such as ``:id``.  Where records share all sort
+values, an API may give them in another order for each request, so that some
+would come twice and others never.
 
 The transport is replaceable: ``http`` calls the API, ``file`` serves pages from
-a saved JSON array (a copy of the whole feed), which is how the reader is
-tested without a network.
+a saved JSON array, and ``saved`` from a table of page bodies (``page_offset``, ``body``:
+a JSON array of up to 10,000 records), a copy of a feed of any size.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SOURCE_NAME = "paged_json_feed"
 DEFAULT_PAGE_SIZE = 10_000
+SAVED_PAGE_RECORDS = 10_000  # at most, in a page of a saved feed
 REQUEST_TIMEOUT_SECONDS = 60
 
 
@@ -49,7 +54,27 @@ def _file_page(location: str, order_by: str, limit: int, offset: int) -> list:
     return records[offset:offset + limit]
 
 
-TRANSPORTS = {"http": _http_page, "file": _file_page}
+def saved_records(location: str, limit: int | None = None, offset: int = 0) -> list:
+    """Records ``offset`` to ``offset + limit`` (default: all) of a feed saved as a table of page bodies."""
+    system, path = fs.FileSystem.from_uri(location) if ":/" in location else (fs.LocalFileSystem(), location)
+    place, wanted = ds.field("page_offset"), None
+    if limit is not None:
+        wanted = (place > offset - SAVED_PAGE_RECORDS) & (place < offset + limit)
+    pages = ds.dataset(path, filesystem=system, format="parquet").to_table(["page_offset", "body"], filter=wanted)
+    records, first = [], None
+    for page in pages.sort_by("page_offset").to_pylist():
+        first = page["page_offset"] if first is None else first
+        records += json.loads(page["body"])
+    if limit is None or first is None:
+        return records
+    return records[offset - first:offset - first + limit]
+
+
+def _saved_page(location: str, order_by: str, limit: int, offset: int) -> list:
+    return saved_records(location, limit, offset)
+
+
+TRANSPORTS = {"http": _http_page, "file": _file_page, "saved": _saved_page}
 
 
 @dataclass
@@ -115,7 +140,7 @@ class PagedFeedReader(DataSourceReader):
 
 class PagedJsonFeed(DataSource):
     """Data source ``paged_json_feed``; options: location, order_by, page_size,
-    pages_per_partition, transport (``http`` or ``file``).  A schema of text columns
+    pages_per_partition, transport (``http``, ``file`` or ``saved``).  A schema of text columns
     must be given."""
 
     @classmethod
