@@ -60,13 +60,14 @@ def trailing_mean_at_date_heads(df: DataFrame, partition_by: Sequence[str], date
     Tied rows have equal tie and value, so the result does not depend on how ties
     are broken.  ``heads`` may supply the first value of each date (columns: the
     partition columns, the date and ``_head``) when it is already known from an
-    aggregate, which saves a pass over the rows.
+    aggregate, which saves a pass over the rows; its further columns are kept.
     """
     if rows < 1:
         raise ValueError("rows must be at least 1")
     keys = [*partition_by, date_col]
     value = F.col(value_col)
     tail_len = rows - 1
+    kept = [] if heads is None else [c for c in heads.columns if c not in (*keys, "_head")]
 
     # 1. value of the first row of each date in (tie, value NULLs last) order
     if heads is None:
@@ -91,11 +92,10 @@ def trailing_mean_at_date_heads(df: DataFrame, partition_by: Sequence[str], date
                   .rowsBetween(-tail_len, -1))
         # Heads and tails meet by grouping their union, which keeps a NULL
         # partition key as its own group (an equi-join would drop it).
-        per_date = (heads.select(*keys, "_head", F.lit(None).cast("array<double>").alias("_tail"))
-                    .unionByName(tails.select(*keys, F.lit(None).cast("double").alias("_head"),
-                                              "_tail"))
+        per_date = (heads.select(*keys, "_head", *kept, F.lit(None).cast("array<double>").alias("_tail"))
+                    .unionByName(tails.select(*keys, "_tail"), allowMissingColumns=True)
                     .groupBy(*keys)
-                    .agg(F.max("_head").alias("_head"), F.max("_tail").alias("_tail")))
+                    .agg(*[F.max(c).alias(c) for c in ("_head", "_tail", *kept)]))
         per_date = per_date.withColumn(
             "_prev_tails",
             F.sort_array(F.collect_list(F.struct(F.col(date_col), F.col("_tail"))).over(w_prev)))
@@ -105,4 +105,4 @@ def trailing_mean_at_date_heads(df: DataFrame, partition_by: Sequence[str], date
             F.slice("_flat", F.greatest(F.size("_flat") - (tail_len - 1), F.lit(1)), tail_len))
 
     window_values = F.concat(F.col("_prev"), F.array(F.col("_head")))
-    return per_date.select(*keys, _exact_array_mean(window_values).alias(out_col))
+    return per_date.select(*keys, *kept, _exact_array_mean(window_values).alias(out_col))

@@ -224,7 +224,7 @@ def county_date_partials(county: DataFrame) -> DataFrame:
 
     Partial aggregation runs before the shuffle, and every per-date aggregate
     (means, distinct counties, the rolling mean's first values) is then taken
-    from these few rows per county, in one exchange that Spark reuses.
+    from these few rows per county.
     """
     aggs = []
     for column, _ in SUMMARY_MEASURES:
@@ -245,13 +245,18 @@ def merge_county_date_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("state", "date_updated", "county_fips").agg(*aggs)
 
 
-def state_date_summary_of(partials: DataFrame) -> DataFrame:
-    """The state and report-date summary from per-county partial aggregates."""
+def _first_case_rate():
+    """The case rate of a date's first county row, from per-county partial aggregates."""
+    return F.min_by("covid_cases_per_100k__min", "county_fips").alias("_head")
+
+
+def state_date_summary_of(partials: DataFrame, *more) -> DataFrame:
+    """The state and report-date summary from per-county partial aggregates, and ``more`` of them."""
     means = [F.try_divide(F.sum(f"{column}__sum").cast("double") / 1000000,
                           F.sum(f"{column}__n")).alias(out)
              for column, out in SUMMARY_MEASURES]
     return partials.groupBy("state", "date_updated").agg(
-        *means, F.count("county_fips").cast("bigint").alias("county_count"))
+        *means, F.count("county_fips").cast("bigint").alias("county_count"), *more)
 
 
 def state_date_summary(county: DataFrame, partials: DataFrame | None = None) -> DataFrame:
@@ -272,19 +277,17 @@ def state_exposure(county: DataFrame) -> DataFrame:
                 M.exact_mean("poverty_pct").alias("avg_poverty_pct")))
 
 
-def rolling_case_rate(county: DataFrame, rows: int = 7,
-                      partials: DataFrame | None = None) -> DataFrame:
+def rolling_case_rate(county: DataFrame, rows: int = 7, heads: DataFrame | None = None) -> DataFrame:
     """Per (state, date): mean case rate over the date's first county row and the
     ``rows - 1`` county rows before it (rows, not days), ordered by date, FIPS code
     and case rate with NULL last.
 
     The first row of a date is the smallest county code's smallest case rate
     (NULL only if all its rates are NULL), read from the per-county partial
-    aggregates.
+    aggregates.  ``heads`` may supply it, and further columns per date to keep.
     """
-    partials = county_date_partials(county) if partials is None else partials
-    heads = partials.groupBy("state", "date_updated").agg(
-        F.min_by("covid_cases_per_100k__min", "county_fips").alias("_head"))
+    if heads is None:
+        heads = county_date_partials(county).groupBy("state", "date_updated").agg(_first_case_rate())
     return trailing_mean_at_date_heads(
         county, partition_by=["state"], date_col="date_updated", tie_col="county_fips",
         value_col="covid_cases_per_100k", rows=rows, out_col="rolling_7day_avg_cases_per_100k",
@@ -317,20 +320,21 @@ def rolling_case_rate_by_days(summary: DataFrame, days: int = 7) -> DataFrame:
 def public_health_kpis(deaths: DataFrame, county: DataFrame) -> DataFrame:
     """Weekly state indicators.
 
-    Each deaths row is paired with the county summary and the rolling mean of
-    the same state in the same Monday-start week, as two left joins; a week
-    with n county report dates yields n x n rows, as the mart has always
-    done (see ``week_fanout_check``).  Both county sides are per (state, date),
-    so their size is bounded by states times report dates.
+    Each deaths row is paired with every county summary and every rolling mean of
+    the same state in the same Monday-start week, so a week with n county report
+    dates yields n x n rows, as the mart has always done (see ``week_fanout_check``).
+    Summary and first values come from one aggregate, so the county rows are
+    read twice: for it, and for the last rows of each date.
     """
-    partials = county_date_partials(county)
-    summary = state_date_summary(county, partials).withColumn("_week",
-                                                              M.week_start("date_updated"))
-    rolling = rolling_case_rate(county, partials=partials).withColumn(
-        "_week", M.week_start("date_updated"))
-    d = deaths.withColumn("_week", M.week_start("week_ending_date"))
-    joined = (d.join(summary.drop("date_updated"), ["state", "_week"], "left")
-              .join(rolling.drop("date_updated"), ["state", "_week"], "left"))
+    heads = state_date_summary_of(county_date_partials(county), _first_case_rate())
+    dates = rolling_case_rate(county, heads=heads)
+    summary = [*[out for _, out in SUMMARY_MEASURES], "county_count"]
+    weeks = dates.groupBy("state", M.week_start("date_updated").alias("_week")).agg(  # up to seven dates each
+        F.collect_list(F.struct(*summary)).alias("_summaries"),
+        F.collect_list(F.struct("rolling_7day_avg_cases_per_100k")).alias("_means"))
+    joined = (deaths.withColumn("_week", M.week_start("week_ending_date")).join(weeks, ["state", "_week"], "left")
+              .withColumn("_summary", F.explode_outer("_summaries")).withColumn("_mean", F.explode_outer("_means"))
+              .select(*deaths.columns, "_summary.*", "_mean.*"))
     return joined.select(
         "state", "week_ending_date", "covid_19_deaths", "total_deaths",
         "covid_pct_of_total_deaths", "percent_of_expected_deaths",

@@ -35,6 +35,12 @@ class RefreshFailed(RuntimeError):
         self.checks = checks
 
 
+def publish_views(models: Models, silver: str | None = SILVER) -> None:
+    """Publish the staging and intermediate models as session views."""
+    for name in STAGING_MODELS + INTERMEDIATE_MODELS:
+        models.model(name).createOrReplaceTempView(view_name(layer_name(silver), name))
+
+
 def publish_layers(spark: SparkSession, models: Models, store: TableStore,
                    silver: str | None = SILVER, gold: str | None = GOLD) -> DataFrame:
     """Publish the models by layer; one row per model: layer, model, kind, row_count.
@@ -45,8 +51,8 @@ def publish_layers(spark: SparkSession, models: Models, store: TableStore,
     """
     silver_layer, gold_layer = layer_name(silver), layer_name(gold)
     rows = []
+    publish_views(models, silver)
     for name in STAGING_MODELS + INTERMEDIATE_MODELS:
-        models.model(name).createOrReplaceTempView(view_name(silver_layer, name))
         counted = spark.table(view_name(silver_layer, name)).agg(
             F.count(F.lit(1)).cast("bigint").alias("row_count"))
         rows.append(counted.select(F.lit(silver_layer).alias("layer"), F.lit(name).alias("model"),

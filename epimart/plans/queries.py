@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.plans import coverage, disparities, forecast, quality, reports, revisions, trends, updates
 from epimart.plans import models as m
 from epimart.plans.build import ALL_MODELS, Models
+from epimart.plans.daily import daily_update
 from epimart.plans.pipeline import GOLD, SILVER, full_refresh as run_full_refresh, layer_name
 from epimart.plans.pipeline import publish_layers as publish, view_name
+from epimart.plans.serving import ReportCache
 from epimart.session import workspace
 from epimart.sources import feeds, ingest
 from epimart.sources.tables import TableStore
@@ -541,3 +543,15 @@ def exposure_by_population_group(spark: SparkSession, data_dir: str) -> DataFram
 def forecast_county_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's admissions two weeks ahead, and a year of past forecasts."""
     return forecast.forecast_county_admissions(_models(spark, data_dir).stg_county_covid)
+
+
+def state_summary(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Publish the marts, then answer the state summary from them by name."""
+    for publish_mart in (public_health_kpis, geographic_analysis, demographic_vulnerability):
+        publish_mart(spark, data_dir)
+    return ReportCache(spark, store_for(spark, data_dir)).state_summary(state)
+
+
+def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered county batches to the full load; per model, the rows before and after, and failures."""
+    return daily_update(spark, data_dir, store_for(spark, data_dir)).models
