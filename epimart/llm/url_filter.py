@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 #: Terms of which one is enough to reject a URL.  Other forms of a term follow it after a space.
 STRICT_TERMS = (
-    "adserver adservers", "adult adults", "casino casinos", "cheap-pills cheap-pill", "escort escorts escorting",
+    "adserver adservers", "adult adults", "casino casinos", "escort escorts escorting",
     "hardcore", "hentai", "malware malwares", "phishing", "porn porns", "porno pornos", "sexcam sexcams",
-    "spam-farm spam-farms", "viagra", "warez", "xxx")
+    "viagra", "warez", "xxx")
 #: Terms that reject a URL together: gambling, cheap offers and the like, then advertising and tracking.
 SOFT_TERMS = (
     "bet bets", "betting bettings", "bonus bonuses", "cheap cheaper cheapest", "crack cracks cracked cracking",
