@@ -151,3 +151,27 @@ def approx_state_date_summary(county: DataFrame, rsd: float = APPROX_RSD) -> Dat
         M.exact_mean("covid_hospital_admissions_per_100k").alias("avg_hospital_admissions_per_100k"),
         M.exact_mean("covid_inpatient_bed_utilization").alias("avg_bed_utilization"),
         F.approx_count_distinct("county_fips", rsd).cast("bigint").alias("county_count_approx"))
+
+
+def quality_status(feeds: Mapping[str, tuple[str, DataFrame, DataFrame | None]], loads: Mapping[str, DataFrame],
+                   checks: DataFrame) -> DataFrame:
+    """Per raw table: row count, last load, latest date and its delay in days, failures by severity, and a status.
+
+    ``feeds`` maps a raw table to its staging model's name, the table, and the model's dates (one column,
+    None without dates); ``loads`` to the times of its loads (one column).
+    """
+    result = None
+    for name, (model, table, dates) in feeds.items():
+        row = table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(model).alias("model"), "row_count",
+            loads[name].select(F.max(loads[name].columns[0])).scalar().alias("loaded_at"),
+            (F.lit(None).cast("date") if dates is None else dates.select(F.max(dates.columns[0])).scalar()).alias("latest_date"))
+        result = row if result is None else result.unionByName(row)
+    failures = checks.groupBy("model").agg(*[
+        F.coalesce(F.sum(F.when(F.col("severity") == severity, F.col("failures"))), F.lit(0)).alias(out)
+        for severity, out in (("error", "errors"), ("warn", "warnings"))])
+    joined = result.join(failures, "model", "left").fillna(0, ["errors", "warnings"])
+    return joined.select(
+        "table_name", "row_count", "loaded_at", "latest_date",
+        F.datediff(F.to_date("loaded_at"), "latest_date").cast("bigint").alias("days_behind"), "errors", "warnings",
+        F.when(F.col("errors") > 0, "error").when(F.col("warnings") > 0, "warn").otherwise("pass").alias("status"))

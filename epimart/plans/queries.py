@@ -555,3 +555,20 @@ def state_summary(spark: SparkSession, data_dir: str, state: str | None = None)
 def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delivered county batches to the full load; per model, the rows before and after, and failures."""
     return daily_update(spark, data_dir, store_for(spark, data_dir)).models
+
+
+def county_high_level_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's stretches at the High community level."""
+    return trends.county_high_level_spells(_models(spark, data_dir).stg_county_covid)
+
+
+def quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: volume, freshness, failed checks and overall status."""
+    mo = _models(spark, data_dir)
+    tables = {feeds.RAW_COUNTY: ("stg_county_covid", mo.county_raw, mo.stg_county_covid.select("date_updated")),
+              feeds.RAW_DEATHS: ("stg_covid_deaths", mo.deaths_raw, mo.stg_covid_deaths.select("week_ending_date")),
+              feeds.RAW_CENSUS: ("stg_census", mo.census_raw, None)}
+    loads = {feeds.RAW_COUNTY: feeds.read_county_feed(spark, data_dir).select("loaded_at"),
+             feeds.RAW_DEATHS: feeds.read_death_pages(spark, data_dir).select("fetched_at"),
+             feeds.RAW_CENSUS: feeds.read_census_rows(spark, data_dir).select("fetched_at")}
+    return quality.quality_status(tables, loads, not_null_checks(spark, data_dir))

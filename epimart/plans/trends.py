@@ -12,6 +12,7 @@
   each community level.
 * ``county_case_trend``: per county and report date, the case rate next to the
   county's previous reported rate, and the change.
+* ``county_high_level_spells``: each county's stretches at the High level.
 
 Every window here is partitioned by one county or one state and ordered by
 date, over at most one row per report date, so its size is bounded by the
@@ -187,3 +188,29 @@ def admissions_lead_deaths(county: DataFrame, deaths: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("weeks") == n, F.col("covid_19_deaths"))).alias(name)
           for n, name in ((1, "deaths_1_week_later"), (2, "deaths_2_weeks_later"))])
     return admissions.join(later, ["state", "week_start"], "left")
+
+
+def county_high_level_spells(stg_county: DataFrame) -> DataFrame:
+    """Each county's runs of successive reports at the High community level, with their length and peaks.
+
+    A date's level is the gravest of its rows' exact levels; dates without one are passed over.  All
+    windows are over one row per county and date, so repeated rows change nothing.
+    """
+    peaks = {"covid_cases_per_100k": "peak_cases_per_100k", "covid_hospital_admissions_per_100k": "peak_admissions_per_100k"}
+    dates = stg_county.where(F.col("date_updated").isNotNull()).groupBy("county_fips", "date_updated").agg(
+        F.max(M.community_level_score("covid_19_community_level")).alias("level"),
+        *[F.max(c).alias(out) for c, out in peaks.items()])
+    high = F.col("level") == len(M.COMMUNITY_LEVELS)
+    in_time = Window.partitionBy("county_fips").orderBy("date_updated")
+    # Every date with another level ends a spell; a date without a level keeps the number of the one before it.
+    numbered = dates.withColumns({
+        "spell": F.count_if(~high).over(in_time),
+        "last_level": F.max(F.when(F.col("level").isNotNull(), F.col("date_updated"))).over(Window.partitionBy("county_fips"))})
+    in_spell = Window.partitionBy("county_fips", "spell")
+    bounded = numbered.withColumns({
+        "start_date": F.min(F.when(high, F.col("date_updated"))).over(in_spell),
+        "end_date": F.max(F.when(high, F.col("date_updated"))).over(in_spell)})
+    inside = bounded.where(F.col("date_updated").between(F.col("start_date"), F.col("end_date")))
+    return inside.groupBy("county_fips", "start_date", "end_date").agg(
+        F.count_if(high).alias("high_reports"), *[F.max(out).alias(out) for out in peaks.values()],
+        F.max(F.col("end_date") == F.col("last_level")).alias("ongoing"))
