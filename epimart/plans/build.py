@@ -111,6 +111,11 @@ class Models:
     def mart_public_health_kpis(self) -> DataFrame:
         return m.public_health_kpis(self.int_deaths_by_state, self.int_county_with_demographics)
 
+    @cached_property
+    def published_weekly_deaths(self) -> DataFrame:
+        """The deaths columns of the weekly indicators mart."""
+        return m.published_weekly_deaths(self.int_deaths_by_state, self.stg_county_covid)
+
     @cached_property
     def mart_geographic_analysis(self) -> DataFrame:
         return m.geographic_analysis(self.int_county_with_demographics)

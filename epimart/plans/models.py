@@ -346,6 +346,19 @@ def public_health_kpis(deaths: DataFrame, county: DataFrame) -> DataFrame:
     )
 
 
+def published_weekly_deaths(deaths: DataFrame, county: DataFrame) -> DataFrame:
+    """The deaths columns of the weekly indicators mart, each row as often as the mart has it.
+
+    For reports that need no county figures: only the report dates of each state and week are
+    counted, in one pass over two columns.
+    """
+    dates = county.select("state", "date_updated").distinct().groupBy(
+        "state", M.week_start("date_updated").alias("_week")).agg(F.count(F.lit(1)).alias("_dates"))
+    joined = deaths.withColumn("_week", M.week_start("week_ending_date")).join(dates, ["state", "_week"], "left")
+    times = F.coalesce(F.col("_dates") * F.col("_dates"), F.lit(1))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*deaths.columns)
+
+
 GEOGRAPHIC_COLUMNS = (
     "county", "county_fips", "state", "date_updated", "covid_cases_per_100k",
     "covid_hospital_admissions_per_100k", "covid_inpatient_bed_utilization",

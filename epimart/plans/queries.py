@@ -312,7 +312,7 @@ def week_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _overview(mo: Models) -> DataFrame:
-    return reports.state_year_overview(mo.mart_public_health_kpis)
+    return reports.state_year_overview(mo.published_weekly_deaths)
 
 
 def _county_summary(mo: Models) -> DataFrame:
