@@ -48,8 +48,6 @@ def test_chunks_give_the_ids_of_whole_texts(spark, ranks, library, texts):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
-
-
 def test_parts_split_long_texts_and_decode(spark, ranks, texts):
     long = {str(i): t for i, t in enumerate(texts) if t}
     parts = encode_long_texts(spark.createDataFrame(list(long.items()), "digest string, text string"), ranks, 40, 12).collect()
