@@ -8,7 +8,8 @@ first order form groups, the next order splits these groups, and only what is
 still together is compared, set by set.
 
 * Long texts enter the filter with a fixed part of all possible shingles
-  (``filter_share``), which holds more of them than a prefix needs.
+  (``filter_share``), which holds more of them than a prefix needs.  The few texts of
+  which it holds too few meet with all of their shingles, so no link is lost.
 * Equal sets are compared once.  Groups of any size are compared in blocks, and
   links leave a block as a forest, so no group makes a row per pair.
 """
@@ -63,7 +64,10 @@ def _rows(docs: DataFrame, make, schema: str, k: int) -> DataFrame:
 
 
 def _prefix_tokens(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """(token, doc_id, n, m): a text's shingles in the filter; n: all it has, m: those in this filter."""
+    """(token, doc_id, n, m): a text's shingles in the filter; n: all it has, m: those in this filter.
+
+    Two sets that link share a shingle of each filter that holds more of one of them than may differ.
+    """
     limit = np.uint64(int(filter_share(percent) * (2 ** 64 - 1)))
 
     def make(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -74,8 +78,12 @@ def _prefix_tokens(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 tokens.append(s)
                 owners.append(i)
             if len(s) >= SHORT:
-                tokens.append(mix(s[s <= limit] + np.uint64(1)))
+                part = s[s <= limit]
+                tokens.append(mix(part + np.uint64(1)))
                 owners.append(i)
+                if len(part) <= len(s) * (100 - percent) // 100:  # a link to another such set may need the rest
+                    tokens.append(mix(s + np.uint64(2)))
+                    owners.append(i)
         counts = np.array([len(t) for t in tokens], dtype=np.int64)
         sizes = np.array([len(sets[i]) for i in owners], dtype=np.int32)
         doc_ids = batch["doc_id"].to_numpy()[owners] if owners else np.empty(0, np.int64)
@@ -103,8 +111,10 @@ def candidate_groups(docs: DataFrame, k: int, percent: int) -> DataFrame:
     shared = shared.withColumn("left", differ + 1 - (F.col("m") - F.size("shared"))).where("left > 0").checkpoint()
     groups = shared.select("doc_id", F.lit(0).cast("long").alias("candidates")).distinct()
     for order in range(ORDERS):
+        # The first order is by frequency; later ones mix shingles of similar frequency anew.
         ranked = F.array_sort(F.transform("shared", lambda s: F.struct(
-            s["df"].alias("df"), F.xxhash64(F.lit(order), s["token"]).alias("rank"), s["token"].alias("token"))))
+            (F.floor(F.log2(s["df"]) / 2) if order else s["df"]).alias("class"),
+            F.xxhash64(F.lit(order), s["token"]).alias("rank"), s["token"].alias("token"))))
         prefix = shared.select("doc_id", F.explode(F.slice(ranked, F.lit(1), F.col("left"))["token"]).alias("token"))
         prefix = prefix.join(groups, "doc_id")
         first = prefix.groupBy("candidates", "token").agg(F.min("doc_id").alias("first"))

@@ -25,6 +25,7 @@ STEPS = 3
 CUTOFF = 25.9          # one in 100,000 normal texts lies beyond: chi-squared, 3 degrees of freedom
 MEDIAN = 2.366         # of chi-squared with 3 degrees of freedom
 MIN_GROUP = 30         # texts; those of smaller groups are judged by a wider one
+MOST_GROUPS = 100_000  # whose estimates, some 200 bytes each, go to every executor
 GROUP = "group"        # an array of language and source, of the language alone, or of nothing: all texts
 
 #: Transformed statistics, and the deviation that is never held against a text.
@@ -104,24 +105,26 @@ def quality_outliers(docs: DataFrame) -> DataFrame:
         {name: F.expr(made).cast("double") for name, (made, _) in VECTOR.items()}).checkpoint()
     passed = counts.where("not base_failed")
     judges = _judges(passed).checkpoint()
+    # Texts stay where they are, so a group with very many of them is not one task's work.
+    few = F.broadcast if judges.count() <= MOST_GROUPS else (lambda estimates: estimates)
     bulk = passed.select(F.explode(_around("own")).alias(GROUP), *_NAMES).join(
-        judges.select(GROUP).distinct(), GROUP, "left_semi").checkpoint()
+        few(judges.select(GROUP).distinct()), GROUP, "left_semi").checkpoint()
     n = range(len(_NAMES))
     start = bulk.groupBy(GROUP).agg(*[F.percentile_approx(name, 0.5).alias(f"m_{i}") for i, name in enumerate(_NAMES)])
-    spread = bulk.join(start, GROUP).groupBy(GROUP).agg(
+    spread = bulk.join(few(start), GROUP).groupBy(GROUP).agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in n],
         *[(F.percentile_approx(F.abs(F.col(name) - F.col(f"m_{i}")), 0.5) * 1.4826 + VECTOR[name][1]).alias(f"l_{i}_{i}")
           for i, name in enumerate(_NAMES)])
     estimate = spread.select("*", *[F.lit(0.0).alias(f"l_{i}_{j}") for i in n for j in range(i)]).checkpoint()
     for _ in range(STEPS):
-        distances = bulk.join(estimate, GROUP).select(GROUP, *_NAMES, _distance().alias("d"))
+        distances = bulk.join(few(estimate), GROUP).select(GROUP, *_NAMES, _distance().alias("d"))
         limit = distances.groupBy(GROUP).agg(F.percentile_approx("d", BULK).alias("limit"))
-        estimate = _estimate(distances.join(limit, GROUP).where("d <= limit")).checkpoint()
-    distances = bulk.join(estimate, GROUP).select(GROUP, _distance().alias("d"))
+        estimate = _estimate(distances.join(few(limit), GROUP).where("d <= limit")).checkpoint()
+    distances = bulk.join(few(estimate), GROUP).select(GROUP, _distance().alias("d"))
     # The nearest texts vary less than all do; their median distance sets the scale right.
     scale = distances.groupBy(GROUP).agg(F.percentile_approx("d", 0.5).alias("median"))
     estimate = judges.join(estimate.join(scale, GROUP), GROUP)
     outlier = _distance() > CUTOFF * F.greatest(F.col("median") / MEDIAN, F.lit(1.0))
-    return counts.join(estimate, "own", "left").select(
+    return counts.join(few(estimate), "own", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False))).alias("kept"))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from epimart.llm import jaccard_join
 from epimart.llm.byte_tokens import byte_encoder
 from epimart.llm.chat_tree import format_chats, format_turn, parse_turn, read_chats
 from epimart.llm.components import connected_components
@@ -99,8 +100,29 @@ def test_passages_of_earlier_documents_go(docs, texts, k):
     assert found[None].n_removed == found[None].n_words > 0  # it comes after all others
 
 
-@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80)])
-def test_near_duplicate_groups_are_exact(docs, texts, k, percent):
+@pytest.mark.parametrize("k, percent, share", [(3, 90, None), (5, 80, None), (5, 80, 0.15), (3, 90, 0.001)])
+def test_near_duplicate_groups_are_exact(docs, texts, k, percent, share, monkeypatch):
+    if share is not None:  # most long texts then have too few shingles in the filter
+        monkeypatch.setattr(jaccard_join, "filter_share", lambda percent: share)
+    check_groups(docs, texts, k, percent)
+
+
+def test_chains_of_common_shingles_are_no_links(spark):
+    """Texts of 150 to 1,000 shingles; each shares half of them with the next, some have near copies."""
+    r, texts, shared = random.Random(3), [], []
+    for i in range(40):
+        words = shared + [f"w{r.randrange(10 ** 9)}" for _ in range(r.choice((75, 85, 300, 500)))]
+        shared = words[len(shared):]
+        copy = list(words)
+        for at in r.sample(range(len(words)), len(words) // r.choice((25, 45, 80))):
+            copy[at] = "other"
+        texts += [" ".join(words), " ".join(copy)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    check_groups(docs.repartition(4), texts, 5, 80)
+
+
+def check_groups(docs, texts, k, percent):
+    """Against all pairs; ``docs`` also holds a text without a doc_id."""
     sets = []
     for t in texts:
         w = [x.translate({c: c + 32 for c in range(65, 91)}) for x in WORD.findall(t or "")]
