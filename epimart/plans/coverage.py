@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.functions import metrics as M
+from epimart.functions.casts import lenient_long
 
 NATION = "United States"
 MOST_WITHHELD = 9  # a withheld count is 1 to 9
@@ -44,3 +45,25 @@ def national_deaths_reconciliation(stg_deaths: DataFrame) -> DataFrame:
     return weeks.select("week_ending_date", "national_deaths", "places_deaths", "withheld_places",
                         (places - F.col("places")).alias("missing_places"), gap.alias("gap"),
                         gap.between(F.col("withheld_places"), MOST_WITHHELD * F.col("withheld_places")).alias("explained"))
+
+
+def undercounted_deaths_by_state_year(stg_deaths: DataFrame, deaths_raw: DataFrame) -> DataFrame:
+    """Per state and year: weekly COVID deaths against the feed's monthly counts, which withhold far less.
+
+    A month may come in several copies; the latest as-of date counts, then the greater count.  A year
+    of which a month has no count is not compared.
+    """
+    weekly = stg_deaths.groupBy("state", M.calendar_year("week_ending_date").alias("year")).agg(
+        F.coalesce(F.sum("covid_19_deaths"), F.lit(0)).alias("weekly_deaths"),
+        F.count_if(F.col("covid_19_deaths").isNull()).alias("withheld_weeks"))
+    months = deaths_raw.where(F.col("GROUP") == "By Month").select(
+        F.col("STATE").alias("state"), F.col("YEAR").try_cast("bigint").alias("year"),
+        F.col("MONTH").try_cast("bigint").alias("month"),
+        F.struct("DATA_AS_OF", lenient_long("COVID_19_DEATHS").alias("deaths")).alias("copy"))
+    monthly = months.where(F.col("month").between(1, 12)).groupBy("state", "year", "month").agg(
+        F.max("copy")["deaths"].alias("deaths")).groupBy("state", "year").agg(
+        F.when(F.count("deaths") == 12, F.sum("deaths")).alias("monthly_deaths"))
+    undercount = F.col("monthly_deaths") - F.col("weekly_deaths")
+    return weekly.join(monthly, ["state", "year"], "left").select(
+        "state", "year", "weekly_deaths", "withheld_weeks", "monthly_deaths", undercount.alias("undercount"),
+        undercount.between(F.col("withheld_weeks"), MOST_WITHHELD * F.col("withheld_weeks")).alias("explained"))

@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.plans import coverage, disparities, forecast, quality, reports, revisions, trends, updates
+from epimart.plans import coverage, disparities, drivers, forecast, profile, quality, repair, reports, revisions, trends, updates
 from epimart.plans import models as m
 from epimart.plans.build import ALL_MODELS, Models
 from epimart.plans.daily import daily_update
@@ -572,3 +572,30 @@ def quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
              feeds.RAW_DEATHS: feeds.read_death_pages(spark, data_dir).select("fetched_at"),
              feeds.RAW_CENSUS: feeds.read_census_rows(spark, data_dir).select("fetched_at")}
     return quality.quality_status(tables, loads, not_null_checks(spark, data_dir))
+
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the raw tables: missing, distinct, most frequent and unreadable values."""
+    mo = _models(spark, data_dir)
+    return profile.profile_raw_tables({feeds.RAW_COUNTY: mo.county_raw, feeds.RAW_DEATHS: mo.deaths_raw,
+                                       feeds.RAW_CENSUS: mo.census_raw})
+
+
+def repair_missing_fips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the county records with recovered FIPS codes; return those that had none."""
+    store, feed = store_for(spark, data_dir), feeds.read_county_feed(spark, data_dir)
+    store.replace(repair.find_missing_fips(feed), "silver", "county_fips_repairs")
+    found = store.read("silver", "county_fips_repairs")
+    store.replace(repair.with_repairs(feed, found), "silver", "county_feed_repaired")
+    return found.select("record_id", "county", "state", "date_updated", "candidates", "repaired_fips")
+
+
+def undercounted_deaths_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, the COVID deaths that weekly totals miss."""
+    mo = _models(spark, data_dir)
+    return coverage.undercounted_deaths_by_state_year(mo.stg_covid_deaths, mo.deaths_raw)
+
+
+def case_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how each county trait goes with case rates, the others held fixed."""
+    return drivers.case_rate_drivers(_models(spark, data_dir).int_county_with_demographics)
