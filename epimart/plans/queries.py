@@ -14,7 +14,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.plans import coverage, disparities, drivers, forecast, profile, quality, repair, reports, revisions, trends, updates
+from epimart.plans import coverage, disparities, drivers, forecast, peers, profile, quality, repair
+from epimart.plans import reports, revisions, trends, updates
 from epimart.plans import models as m
 from epimart.plans.build import ALL_MODELS, Models
 from epimart.plans.daily import daily_update
@@ -599,3 +600,9 @@ def undercounted_deaths_by_state_year(spark: SparkSession, data_dir: str) -> Dat
 def case_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how each county trait goes with case rates, the others held fixed."""
     return drivers.case_rate_drivers(_models(spark, data_dir).int_county_with_demographics)
+
+
+def county_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's case rate next to that of the ten counties most like it."""
+    mo = _models(spark, data_dir)
+    return peers.county_peers(mo.stg_county_covid, mo.stg_census)
