@@ -15,6 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from epimart.sources import feeds
 from epimart.sources.ingest import BRONZE, CensusValidationError
-from epimart.sources.paged import REQUEST_TIMEOUT_SECONDS, read_paged_feed, saved_records
+from epimart.sources.paged import REQUEST_TIMEOUT_SECONDS, each_saved_record, read_paged_feed
 from epimart.sources.tables import TableStore
 
 COUNTY_ORDER = "county_fips,:id"
 DEATHS_ORDER = "end_date DESC,:id"
+CENSUS_BATCH_ROWS = 10_000  # of an answer, made into columns at a time
 CENSUS_VARIABLES = feeds.CENSUS_HEADER[:-2]  # the source adds the state and county codes
 
 
@@ -48,18 +50,24 @@ class Sources:
     transport: str = "http"
 
 
-def _http_census(location: str, variables: Sequence[str], state: str | None) -> list[list]:
+def _http_census(location: str, variables: Sequence[str], state: str | None) -> Iterator[list]:
     query = {"get": ",".join(variables), "for": "county:*"} | ({"in": f"state:{state}"} if state else {})
     with urllib.request.urlopen(f"{location}?{urllib.parse.urlencode(query)}", timeout=REQUEST_TIMEOUT_SECONDS) as answer:
-        return json.loads(answer.read().decode("utf-8"))
+        yield from json.loads(answer.read().decode("utf-8"))
 
 
-def _saved_census(location: str, variables: Sequence[str], state: str | None) -> list[list]:
+def _saved_census(location: str, variables: Sequence[str], state: str | None) -> Iterator[list]:
     """The answer that a saved copy of the source's records gives, without variables that none has."""
-    records = saved_records(location)
-    header = [name for name in (*variables, "state", "county") if any(name in r for r in records)]
-    records = [r for r in records if state is None or r["state"] == state]
-    return [header, *([r.get(name) for name in header] for r in records)]
+    names, found = (*variables, "state", "county"), set()
+    for record in each_saved_record(location):
+        found.update(record)
+        if found.issuperset(names):
+            break
+    header = [name for name in names if name in found]
+    yield header
+    for record in each_saved_record(location):
+        if state is None or record["state"] == state:
+            yield [record.get(name) for name in header]
 
 
 CENSUS_TRANSPORTS = {"http": _http_census, "saved": _saved_census}
@@ -89,8 +97,13 @@ def read_census(spark: SparkSession, location: str, variables: Sequence[str] = C
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for state in batch["state"].to_pylist():
-                columns = census_columns(CENSUS_TRANSPORTS[transport](location, variables, state), variables)
-                yield pa.RecordBatch.from_arrays([pa.array(columns[name], pa.string()) for name in names], names)
+                answer = iter(CENSUS_TRANSPORTS[transport](location, variables, state))
+                header, rows = next(answer, []), list(islice(answer, CENSUS_BATCH_ROWS))
+                while True:
+                    columns = census_columns([header, *rows], variables)
+                    yield pa.RecordBatch.from_arrays([pa.array(columns[name], pa.string()) for name in names], names)
+                    if not (rows := list(islice(answer, CENSUS_BATCH_ROWS))):
+                        break
 
     requests = spark.createDataFrame([(state,) for state in states], "state string").repartition(len(states))
     return requests.mapInArrow(fetch, ", ".join(f"`{name}` string" for name in names))

@@ -21,7 +21,8 @@ would come twice and others never.
 
 The transport is replaceable: ``http`` calls the API, ``file`` serves pages from
 a saved JSON array, and ``saved`` from a table of page bodies (``page_offset``, ``body``:
-a JSON array of up to 10,000 records), a copy of a feed of any size.
+a JSON array of up to 10,000 records), a copy of a feed of any size.  A large copy is
+partitioned by ``block`` (``page_offset`` in half millions), so that a request opens only the files that hold its slice.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from __future__ import annotations
 import json
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow.dataset as ds
@@ -39,6 +41,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 SOURCE_NAME = "paged_json_feed"
 DEFAULT_PAGE_SIZE = 10_000
 SAVED_PAGE_RECORDS = 10_000  # at most, in a page of a saved feed
+SAVED_BLOCK_RECORDS = 500_000  # whose pages begin in one block of a saved feed
 REQUEST_TIMEOUT_SECONDS = 60
 
 
@@ -54,13 +57,21 @@ def _file_page(location: str, order_by: str, limit: int, offset: int) -> list:
     return records[offset:offset + limit]
 
 
+def _saved_pages(location: str) -> ds.Dataset:
+    system, path = fs.FileSystem.from_uri(location) if ":/" in location else (fs.LocalFileSystem(), location)
+    return ds.dataset(path, filesystem=system, format="parquet", partitioning="hive")
+
+
 def saved_records(location: str, limit: int | None = None, offset: int = 0) -> list:
     """Records ``offset`` to ``offset + limit`` (default: all) of a feed saved as a table of page bodies."""
-    system, path = fs.FileSystem.from_uri(location) if ":/" in location else (fs.LocalFileSystem(), location)
-    place, wanted = ds.field("page_offset"), None
+    saved, place, wanted = _saved_pages(location), ds.field("page_offset"), None
     if limit is not None:
-        wanted = (place > offset - SAVED_PAGE_RECORDS) & (place < offset + limit)
-    pages = ds.dataset(path, filesystem=system, format="parquet").to_table(["page_offset", "body"], filter=wanted)
+        lowest, highest = offset - SAVED_PAGE_RECORDS + 1, offset + limit - 1
+        wanted = (place >= lowest) & (place <= highest)
+        if "block" in saved.schema.names:
+            block = ds.field("block")
+            wanted &= (block >= lowest // SAVED_BLOCK_RECORDS) & (block <= highest // SAVED_BLOCK_RECORDS)
+    pages = saved.to_table(["page_offset", "body"], filter=wanted)
     records, first = [], None
     for page in pages.sort_by("page_offset").to_pylist():
         first = page["page_offset"] if first is None else first
@@ -70,6 +81,13 @@ def saved_records(location: str, limit: int | None = None, offset: int = 0) -> l
     return records[offset - first:offset - first + limit]
 
 
+def each_saved_record(location: str) -> Iterator[dict]:
+    """All records of a saved feed in any order, with a few pages in memory at a time."""
+    for batch in _saved_pages(location).to_batches(columns=["body"], batch_size=1, batch_readahead=1, fragment_readahead=1):
+        for body in batch["body"].to_pylist():
+            yield from json.loads(body)
+
+
 def _saved_page(location: str, order_by: str, limit: int, offset: int) -> list:
     return saved_records(location, limit, offset)
 

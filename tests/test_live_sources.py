@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from epimart.sources import feeds
 from epimart.sources.ingest import BRONZE, CensusValidationError
 from epimart.sources.live import (CENSUS_VARIABLES, FetchFailed, Sources, census_columns, fetch_and_load, read_census,
                                   registered_rows)
-from epimart.sources.paged import read_paged_feed, saved_records
+from epimart.sources.paged import each_saved_record, read_paged_feed, saved_records
 from epimart.sources.tables import TableStore
 
 
@@ -76,3 +77,19 @@ def test_malformed_census_answers_are_refused():
     for answer in ([], [["NAME", "state"]], [["NAME", "state", "county"], ["A", "01"]]):
         with pytest.raises(CensusValidationError):
             census_columns(answer, ["NAME"])
+
+
+def test_a_slice_opens_only_its_own_block(spark, scratch_dir):
+    pages = [(0, 0, '[{"n": 1}, {"n": 2}]'), (1, 500_000, '[{"n": 3}]')]
+    folder = f"{scratch_dir}/blocks"
+    spark.createDataFrame(pages, "block int, page_offset long, body string").write.partitionBy("block").parquet(folder)
+    assert [r["n"] for r in saved_records(folder)] == [1, 2, 3] and len(list(each_saved_record(folder))) == 3
+    for file in Path(folder, "block=1").glob("part-*"):
+        file.write_bytes(b"deliberately not Parquet, made up for the test")
+    assert saved_records(folder, 1, 1) == [{"n": 2}]
+
+
+def test_a_long_census_answer_is_taken_in_parts(spark, scratch_dir):
+    counties = [{"NAME": f"County {i}", "state": "01", "county": str(i)} for i in range(25_000)]
+    rows = read_census(spark, save(spark, counties, f"{scratch_dir}/census", 9000), ["NAME"], transport="saved")
+    assert rows.distinct().count() == rows.count() == 25_000
