@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from epimart.plans.peers import county_peers
+from epimart.plans.peers import boxes_of, boxes_within, county_peers
 
 COUNTY = "county_fips string, date_updated date, covid_cases_per_100k double"
 CENSUS = "state_fips string, county string, total_population long, median_household_income long, median_age double, " \
@@ -50,3 +50,20 @@ def test_few_counties_have_few_peers(spark):
     assert found == {"01001": ["01002", "01003"], "01002": ["01001", "01003"], "01003": ["01001", "01002"]}
     county, census = tables(spark, [one])
     assert county_peers(county.where("false"), census).count() == 0
+
+
+def test_few_boxes_are_searched_for_a_county():
+    at = np.random.default_rng(3).normal(size=(8000, 4))
+    lows, highs = boxes_of(at, 64)
+    assert len(lows) == 64
+    inside = [np.flatnonzero(((at >= low) & (at < high)).all(1)) for low, high in zip(lows, highs)]
+    assert sorted(np.concatenate(inside)) == list(range(8000)) and max(map(len, inside)) == 125
+    searched = [len(boxes_within(at[i], np.sort(np.sqrt(((at[own] - at[i]) ** 2).sum(1)))[10], lows, highs))
+                for own in inside for i in own[:5]]
+    assert np.mean(searched) < 16
+
+
+def test_boxes_of_equal_points_stay_whole():
+    assert len(boxes_of(np.ones((50, 4)), 8)[0]) == 1
+    lows, highs = boxes_of(np.repeat([[0.0, 1.0], [0.0, 3.0]], [40, 10], axis=0), 8)
+    assert sorted(lows[:, 1]) == [-np.inf, 3.0] and sorted(highs[:, 1]) == [3.0, np.inf]
