@@ -482,13 +482,12 @@ def excess_deaths_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hospital_pressure_by_state_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and report date: counties with high COVID admissions."""
-    return trends.hospital_pressure_by_state_date(
-        _models(spark, data_dir).int_county_with_demographics)
+    return trends.hospital_pressure_by_state_date(_models(spark, data_dir).county_by_report)
 
 
 def state_level_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and report date: counties at each community level."""
-    return trends.state_level_mix(_models(spark, data_dir).int_county_with_demographics)
+    return trends.state_level_mix(_models(spark, data_dir).county_by_report)
 
 
 def county_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
