@@ -13,25 +13,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.functions import metrics as M
+from epimart.operators.joins import deal_out
 from epimart.plans.models import STG_COUNTY_COLUMNS, SUMMARY_MEASURES
 from epimart.plans.updates import MERGE_KEY
 
 HISTORY_COLUMNS = (*MERGE_KEY, *[c for c in STG_COUNTY_COLUMNS if c not in MERGE_KEY], "valid_from", "valid_to")
 
 
-def _same(left: DataFrame, right: DataFrame, *columns: str) -> Column:
-    """Whether ``columns`` are equal, NULLs included; those of ``right`` have a leading underscore."""
-    terms = [left[c].eqNullSafe(right[f"_{c}"]) for c in columns]
-    result = terms[0]
-    for term in terms[1:]:
-        result &= term
-    return result
+REPORT = ("county_fips", "_day")  # the merge key without NULLs, so that plain joins and groups share one exchange
 
 
-def _content() -> Column:
-    """A digest of a set of distinct rows that needs no order and merges in partial aggregates."""
+def _by_report(rows: DataFrame, count: int) -> DataFrame:
+    """The distinct rows, dealt out by report: what follows per report moves them no more."""
+    day = F.coalesce(F.datediff("date_updated", F.lit("1970-01-01").cast("date")), F.lit(-(1 << 31)))
+    return deal_out(rows.withColumn("_day", day), REPORT, count).distinct()
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Per delivery of a report, a digest of its distinct rows that needs no order and merges by sum and xor."""
     cells = [x for c in STG_COUNTY_COLUMNS for x in (F.col(c).isNull(), F.col(c))]  # hashing skips NULLs
-    return F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*cells)), F.bit_xor(F.xxhash64(F.lit(1), *cells)))
+    return rows.groupBy(*REPORT, "valid_from").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*cells)).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), *cells)).alias("b"))
 
 
 def county_revisions(base: DataFrame, typed_updates: DataFrame) -> DataFrame:
@@ -39,22 +41,25 @@ def county_revisions(base: DataFrame, typed_updates: DataFrame) -> DataFrame:
 
     ``valid_from`` is the delivery's time, NULL for staged rows; ``valid_to`` is that of the next
     version, NULL for the current one.  Only reports with updates are compared; the versions of a report
-    are ordered over a row for each delivery.
+    are ordered over a row for each delivery.  The base is shuffled once.
     """
-    first = base.select(*STG_COUNTY_COLUMNS).distinct().withColumn("valid_from", F.lit(None).cast("timestamp"))
-    later = typed_updates.select(*STG_COUNTY_COLUMNS, F.col("delivered_at").alias("valid_from")).distinct()
-    updated = later.select(*[F.col(c).alias(f"_{c}") for c in MERGE_KEY]).distinct()
-    deliveries = later.unionByName(first.join(updated, _same(first, updated, *MERGE_KEY), "left_semi")).groupBy(
-        *MERGE_KEY, "valid_from").agg(_content().alias("content"))
-    in_time = Window.partitionBy(*MERGE_KEY).orderBy(F.col("valid_from").asc_nulls_first())
+    count = base.count()  # reads one column
+    first = _by_report(base.select(*STG_COUNTY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from")), count)
+    later = _by_report(typed_updates.select(*STG_COUNTY_COLUMNS, F.col("delivered_at").alias("valid_from")), count)
+    # An inner join: a semi join would be moved before the base's exchange and need another one.
+    updated = first.join(later.select(*REPORT).distinct(), list(REPORT))
+    deliveries = _digests(later).unionByName(_digests(updated)).groupBy(*REPORT, "valid_from").agg(
+        F.struct(F.sum("n"), F.bit_xor("a"), F.bit_xor("b")).alias("content"))
+    in_time = Window.partitionBy(*REPORT).orderBy(F.col("valid_from").asc_nulls_first())
     # A delivery equal to the one before it is equal to the version that this one left in place.
     versions = deliveries.withColumn("before", F.lag("content").over(in_time)).where(
         F.col("before").isNull() | (F.col("before") != F.col("content"))).select(
-        *[F.col(c).alias(f"_{c}") for c in (*MERGE_KEY, "valid_from")], F.lead("valid_from").over(in_time).alias("valid_to"),
-        F.lit(True).alias("_is_version"))
-    entries = first.unionByName(later)
-    found = entries.join(versions, _same(entries, versions, *MERGE_KEY, "valid_from"), "left")
-    return found.where(F.col("valid_from").isNull() | F.col("_is_version")).select(*HISTORY_COLUMNS)
+        *REPORT, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+    staged = first.join(versions.where(F.col("valid_from").isNull()).select(*REPORT, "valid_to"), list(REPORT), "left")
+    ends = versions.select(*[F.col(c).alias(f"v{c}") for c in REPORT], F.col("valid_from").alias("v_from"), "valid_to")
+    delivered = later.join(ends, (F.col("county_fips") == F.col("vcounty_fips")) & (F.col("_day") == F.col("v_day"))
+                           & F.col("valid_from").eqNullSafe(F.col("v_from")))
+    return staged.select(*HISTORY_COLUMNS).unionByName(delivered.select(*HISTORY_COLUMNS))
 
 
 def as_known_at(history: DataFrame, moment: Column | None = None) -> DataFrame:

@@ -87,3 +87,11 @@ def test_vintages_follow_each_change(tables):
             expected[state, date, moment] = (mean([e.covid_cases_per_100k for e in valid if e.covid_cases_per_100k is not None]),
                                              mean([2.0 for _ in valid]), len({e.county_fips for e in valid}))
     assert found == expected and found["Alabama", DAY, None] == (13 / 3, 2.0, 3)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_county_rows_are_dealt_out_by_report_only(tables):
+    assert "hashpartitioning(county#" not in plan_of(county_revisions(*tables))  # that is, by all columns
