@@ -79,13 +79,12 @@ def state_report_vintages(history: DataFrame) -> DataFrame:
     """
     entries = history.where(F.col("state").isNotNull())
     measures = [c for c, _ in SUMMARY_MEASURES]
-    rows = entries.select("state", "date_updated", "county_fips", "valid_from", "valid_to", *[
-        F.coalesce(M.millionths(c), F.lit(0)).alias(c) for c in measures], *[
-        F.col(c).isNotNull().cast("long").alias(f"{c}__n") for c in measures])
-    sums = [F.sum(c).alias(c) for c in (*measures, *[f"{c}__n" for c in measures])]
+    span = ["state", "date_updated", "valid_from", "valid_to"]
+    sums = entries.groupBy(*span).agg(*[F.coalesce(F.sum(M.millionths(c)), F.lit(0)).alias(c) for c in measures], *[
+        F.count(c).alias(f"{c}__n") for c in measures], F.lit(0).cast("long").alias("counties"))
     # A county counts once in a version, however many rows the version has.
-    versions = rows.groupBy("state", "date_updated", "county_fips", "valid_from", "valid_to").agg(
-        *sums, F.lit(1).cast("long").alias("counties"))
+    counties = entries.select(*span, "county_fips").distinct().groupBy(*span).agg(F.count(F.lit(1)).alias("counties"))
+    versions = sums.unionByName(counties, allowMissingColumns=True)
     changed = [*measures, *[f"{c}__n" for c in measures], "counties"]
     ended = versions.where(F.col("valid_to").isNotNull()).select(
         "state", "date_updated", F.col("valid_to").alias("valid_from"), *[(-F.col(c)).alias(c) for c in changed])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,8 @@ def plan_of(df):
 
 def test_county_rows_are_dealt_out_by_report_only(tables):
     assert "hashpartitioning(county#" not in plan_of(county_revisions(*tables))  # that is, by all columns
+
+
+def test_measures_are_summed_without_a_row_for_each_county(tables):
+    plan = plan_of(state_report_vintages(county_revisions(*tables)))
+    assert re.search(r"keys=\[state#\d+, date_updated#\d+, valid_from#\d+, valid_to#\d+\], functions=\[partial_sum", plan)
