@@ -58,8 +58,9 @@ def _raw_versions(store: TableStore) -> list[str | None]:
 
 def daily_update(spark: SparkSession, data_dir: str, store: TableStore) -> DailyResult:
     """Apply all delivered batches to the tables of the full load, which is made first if there is none."""
+    published = None
     if None in _raw_versions(store):
-        full_refresh(spark, data_dir, store, raise_on_error=False)
+        published = full_refresh(spark, data_dir, store, raise_on_error=False).layers
     models = Models(*ingest.read_raw_tables(store), death_records=feeds.deaths_of_every_fetch(
         feeds.read_death_pages(spark, data_dir)))
     done = []
@@ -68,9 +69,14 @@ def daily_update(spark: SparkSession, data_dir: str, store: TableStore) -> Daily
         if log.run(step, work):
             done.append(step)
 
+    def full_load_rows() -> DataFrame:
+        if published is not None:  # the marts were just written: their rows are counted, not built again
+            return published.select("model", F.col("row_count").alias("rows_before"))
+        return quality.row_counts({name: models.model(name) for name in ALL_MODELS}, "model", "rows_before")
+
     full_load = "\n".join(map(str, _raw_versions(store)))
-    do(StepLog(spark, store, full_load), "count the full load", lambda: store.replace(
-        quality.row_counts({name: models.model(name) for name in ALL_MODELS}, "model", "rows_before"), AUDIT, "full_load_rows"))
+    do(StepLog(spark, store, full_load), "count the full load",
+       lambda: store.replace(full_load_rows(), AUDIT, "full_load_rows"))
 
     ingest.ingest_county_updates(spark, data_dir, store)  # adds each batch once
     batches = store.committed_units(ingest.BRONZE, feeds.RAW_COUNTY_UPDATES)

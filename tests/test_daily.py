@@ -52,3 +52,16 @@ def test_one_run_or_several_give_the_same_tables(spark, landings, scratch_dir, m
     assert rows(resumed.models) == expected and rows(several.read("silver", "county_current")) == county
     again = daily.daily_update(spark, everything, several)
     assert again.steps_done == [] and rows(again.models) == expected
+
+
+def test_marts_of_a_new_full_load_are_counted_as_published(spark, landings, scratch_dir, monkeypatch):
+    """Counting them by building them again would double the work of the full load."""
+    first, _ = landings
+    expected = {r["model"]: r["rows_before"] for r in daily.daily_update(
+        spark, first, TableStore(spark, f"{scratch_dir}/built")).models.collect()}
+    resumed = TableStore(spark, f"{scratch_dir}/resumed")
+    daily.full_refresh(spark, first, resumed, raise_on_error=False)  # a full load of an earlier run
+    assert {r["model"]: r["rows_before"] for r in daily.daily_update(spark, first, resumed).models.collect()} == expected
+    monkeypatch.setattr(daily.quality, "row_counts", lambda *_: 1 / 0)
+    again = daily.daily_update(spark, first, TableStore(spark, f"{scratch_dir}/published")).models
+    assert {r["model"]: r["rows_before"] for r in again.collect()} == expected
