@@ -56,13 +56,17 @@ def start_state_date_partials(spark: SparkSession, landing_dir: str, stg_census:
     """Append exact partial aggregates of each micro-batch of arriving county records."""
     records = read_county_stream(spark, landing_dir, max_files_per_trigger)
     census_rows = stg_census.count()  # the broadcast check, once for all micro-batches
+    # Staged and narrowed before the micro-batches: what a batch's own plan leaves unused is read all the same.
+    staged = m.stage_county_covid(feeds.county_raw(records)).select(
+        "county", "county_fips", "state", "date_updated", *[column for column, _ in m.SUMMARY_MEASURES],
+        "covid_19_community_level")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        staged = m.stage_county_covid(feeds.county_raw(batch))
-        county = m.county_with_demographics(staged, stg_census, census_rows)
-        store.append_unit(m.county_date_partials(county), SILVER, SUMMARY_PARTIALS, stream_unit(checkpoint_dir, epoch_id))
+        county = m.county_with_demographics(batch, stg_census, census_rows)
+        partials = m.county_date_partials(county).drop("covid_cases_per_100k__min")  # only the rolling mean needs it
+        store.append_unit(partials, SILVER, SUMMARY_PARTIALS, stream_unit(checkpoint_dir, epoch_id))
 
-    return _start(records, handle, checkpoint_dir, available_now)
+    return _start(staged, handle, checkpoint_dir, available_now)
 
 
 def current_state_date_summary(spark: SparkSession, store: TableStore) -> DataFrame:

@@ -94,6 +94,32 @@ def test_state_date_summary_stream_counts_late_rows(spark, scratch_dir):
     assert got == expected
 
 
+def test_state_date_summary_stream_reads_only_what_it_sums(spark, scratch_dir, monkeypatch):
+    from epimart.plans.build import Models
+    started = []
+    monkeypatch.setattr(county, "_start", lambda stream, *rest: started.append(stream))
+    census = Models(county_raw(spark), None, census_raw(spark)).stg_census
+    county.start_state_date_partials(spark, scratch_dir, census, TableStore(spark, f"{scratch_dir}/tables"), "checkpoint")
+    assert {"state", "date_updated", "county_fips", "covid_cases_per_100k"} <= set(started[0].columns)
+    assert not {"record_id", "loaded_at", "county_population", "health_service_area"} & set(started[0].columns)
+
+
+def test_merged_partials_count_a_county_of_two_parts_once(spark):
+    from pyspark.sql import functions as F
+
+    from epimart.plans import models as m
+    schema = ("state string, county_fips string, covid_cases_per_100k double, "
+              "covid_hospital_admissions_per_100k double, covid_inpatient_bed_utilization double")
+    parts = [spark.createDataFrame(rows, schema).withColumn("date_updated", F.lit("2022-02-24").cast("date"))
+             for rows in ([("Ohio", "39001", 1.5, None, 2.0), (None, "39003", None, None, None)],
+                          [("Ohio", "39001", 2.5, None, None), ("Ohio", "39005", 5.0, None, 4.0)])]
+    merged = m.merge_county_date_partials(m.county_date_partials(parts[0]).unionByName(m.county_date_partials(parts[1])))
+    got = {r[0]: tuple(r)[2:] for r in m.state_date_summary_of(merged).collect()}
+    assert got == {"Ohio": (3.0, None, 3.0, 2), None: (None, None, None, 1)}
+    assert sorted(merged.where("county_fips IS NOT NULL AND covid_cases_per_100k__n IS NULL")
+                  .select("county_fips").collect()) == [("39001",), ("39003",), ("39005",)]
+
+
 def test_county_updates_stream_equals_batch_merge(spark, scratch_dir):
     from epimart.plans import updates
     from epimart.plans.models import stage_county_covid
