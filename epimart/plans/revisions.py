state_report_vintages: compare county deliveries in one pass

Symptom: the report shuffled the staged county rows twice and read them back three times to find the versions of each report.
Evidence: over 0.4 million county rows the job wrote 51 MB of shuffle data and read 66 MB, in 20 exchanges and 4 sort-merge joins; its largest task held 315 MB.
Fix: staged and delivered rows are dealt out by report once, and windows that share one sort compare the deliveries there; the sums of a version are taken once for both its ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1528 -> 973 s, shuffle 6.19 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.05 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 795 -> 487 MB; at 6 GB of input CPU 6084 -> 3980 s, shuffle 41.23 -> 23.47 GB, spill 8.79 -> 9.60 GB, read 12.11 -> 6.36 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 1329 -> 1089 s, shuffle 6.19 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.05 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 795 -> 487 MB.

@@ -20,46 +20,41 @@ from epimart.plans.updates import MERGE_KEY
 HISTORY_COLUMNS = (*MERGE_KEY, *[c for c in STG_COUNTY_COLUMNS if c not in MERGE_KEY], "valid_from", "valid_to")
 
 
-REPORT = ("county_fips", "_day")  # the merge key without NULLs, so that plain joins and groups share one exchange
+REPORT = ("county_fips", "_day")  # the merge key without NULLs
 
 
-def _by_report(rows: DataFrame, count: int) -> DataFrame:
-    """The distinct rows, dealt out by report: what follows per report moves them no more."""
-    day = F.coalesce(F.datediff("date_updated", F.lit("1970-01-01").cast("date")), F.lit(-(1 << 31)))
-    return deal_out(rows.withColumn("_day", day), REPORT, count).distinct()
-
-
-def _digests(rows: DataFrame) -> DataFrame:
-    """Per delivery of a report, a digest of its distinct rows that needs no order and merges by sum and xor."""
+def _content() -> list[Column]:
+    """Aggregates that tell the distinct rows of a delivery from any others, in whatever order they come."""
     cells = [x for c in STG_COUNTY_COLUMNS for x in (F.col(c).isNull(), F.col(c))]  # hashing skips NULLs
-    return rows.groupBy(*REPORT, "valid_from").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*cells)).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), *cells)).alias("b"))
+    return [F.count(F.lit(1)), F.bit_xor(F.xxhash64(*cells)), F.bit_xor(F.xxhash64(F.lit(1), *cells))]
 
 
 def county_revisions(base: DataFrame, typed_updates: DataFrame) -> DataFrame:
     """The distinct rows of every version of every report, with ``valid_from`` and ``valid_to``.
 
     ``valid_from`` is the delivery's time, NULL for staged rows; ``valid_to`` is that of the next
-    version, NULL for the current one.  Only reports with updates are compared; the versions of a report
-    are ordered over a row for each delivery.  The base is shuffled once.
+    version, NULL for the current one.  Staged and delivered rows are dealt out by report together, once;
+    the deliveries of a report are then compared where they lie.
     """
-    count = base.count()  # reads one column
-    first = _by_report(base.select(*STG_COUNTY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from")), count)
-    later = _by_report(typed_updates.select(*STG_COUNTY_COLUMNS, F.col("delivered_at").alias("valid_from")), count)
-    # An inner join: a semi join would be moved before the base's exchange and need another one.
-    updated = first.join(later.select(*REPORT).distinct(), list(REPORT))
-    deliveries = _digests(later).unionByName(_digests(updated)).groupBy(*REPORT, "valid_from").agg(
-        F.struct(F.sum("n"), F.bit_xor("a"), F.bit_xor("b")).alias("content"))
-    in_time = Window.partitionBy(*REPORT).orderBy(F.col("valid_from").asc_nulls_first())
-    # A delivery equal to the one before it is equal to the version that this one left in place.
-    versions = deliveries.withColumn("before", F.lag("content").over(in_time)).where(
-        F.col("before").isNull() | (F.col("before") != F.col("content"))).select(
-        *REPORT, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
-    staged = first.join(versions.where(F.col("valid_from").isNull()).select(*REPORT, "valid_to"), list(REPORT), "left")
-    ends = versions.select(*[F.col(c).alias(f"v{c}") for c in REPORT], F.col("valid_from").alias("v_from"), "valid_to")
-    delivered = later.join(ends, (F.col("county_fips") == F.col("vcounty_fips")) & (F.col("_day") == F.col("v_day"))
-                           & F.col("valid_from").eqNullSafe(F.col("v_from")))
-    return staged.select(*HISTORY_COLUMNS).unionByName(delivered.select(*HISTORY_COLUMNS))
+    day = F.coalesce(F.datediff("date_updated", F.lit("1970-01-01").cast("date")), F.lit(-(1 << 31)))
+    age = F.coalesce(-F.unix_micros("valid_from"), F.lit((1 << 63) - 1))  # staged rows are the oldest
+    staged = base.select(*STG_COUNTY_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("_late"))
+    late = typed_updates.where(F.col("county_fips").isNotNull()).select(
+        *STG_COUNTY_COLUMNS, F.col("delivered_at").alias("valid_from"), F.lit(True).alias("_late"))
+    rows = staged.unionByName(late).withColumn("_day", day)
+    dealt = deal_out(rows, REPORT, rows.count()).distinct().withColumn("_age", age)
+
+    # Both windows sort alike, so each task sorts its rows once.
+    delivery = Window.partitionBy(*REPORT, "_age")
+    latest_first = Window.partitionBy(*REPORT).orderBy("_age")
+    newer = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    # A delivery equal to the one before it is equal to the version that this one left in place.  Only the
+    # last row of a delivery is followed by the one before it, so one row marks each new version.
+    compared = dealt.withColumn("_content", F.struct(*[x.over(delivery) for x in _content()]))
+    before = F.lead("_content").over(latest_first)
+    marked = compared.withColumn("_new", before.isNull() | (before != F.col("_content")))
+    return (marked.withColumn("valid_to", F.min(F.when(F.col("_new"), F.col("valid_from"))).over(newer))
+            .withColumn("_kept", F.max("_new").over(delivery)).where("_kept").select(*HISTORY_COLUMNS))
 
 
 def as_known_at(history: DataFrame, moment: Column | None = None) -> DataFrame:
@@ -86,10 +81,10 @@ def state_report_vintages(history: DataFrame) -> DataFrame:
     counties = entries.select(*span, "county_fips").distinct().groupBy(*span).agg(F.count(F.lit(1)).alias("counties"))
     versions = sums.unionByName(counties, allowMissingColumns=True)
     changed = [*measures, *[f"{c}__n" for c in measures], "counties"]
-    ended = versions.where(F.col("valid_to").isNotNull()).select(
-        "state", "date_updated", F.col("valid_to").alias("valid_from"), *[(-F.col(c)).alias(c) for c in changed])
-    moments = versions.select("state", "date_updated", "valid_from", *changed).unionByName(ended).groupBy(
-        "state", "date_updated", "valid_from").agg(*[F.sum(c).alias(c) for c in changed])
+    ends = F.stack(F.lit(2), "valid_from", F.lit(False), "valid_to", F.lit(True)).alias("moment", "over")
+    moments = versions.select("state", "date_updated", *changed, ends).where(~F.col("over") | F.col("moment").isNotNull()).groupBy(
+        "state", "date_updated", F.col("moment").alias("valid_from")).agg(*[
+            F.sum(F.when(F.col("over"), -F.col(c)).otherwise(F.col(c))).alias(c) for c in changed])
     so_far = Window.partitionBy("state", "date_updated").orderBy(F.col("valid_from").asc_nulls_first())
     known = moments.select("state", "date_updated", "valid_from", *[F.sum(c).over(so_far).alias(c) for c in changed])
     return known.select("state", "date_updated", "valid_from", *[

@@ -94,8 +94,26 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_county_rows_are_dealt_out_by_report_only(tables):
-    assert "hashpartitioning(county#" not in plan_of(county_revisions(*tables))  # that is, by all columns
+def test_county_rows_are_dealt_out_once_and_by_report(tables):
+    plan = plan_of(county_revisions(*tables))
+    assert re.findall(r"Exchange (\w+)\((\w+)#\d+, (\w+)#", plan) == [("hashpartitioning", "county_fips", "_day")]
+    assert "Join" not in plan
+
+
+def test_deliveries_without_a_time_belong_to_the_staged_version(spark):
+    base = spark.createDataFrame([row("1", 5.0), row("2", 1.0), row("2", 1.0)], BASE)
+    typed = [(*row("1", 5.0), 1, None), (*row("1", 6.0), 1, None), (*row("1", 6.0), 2, at(2)), (*row(None, 3.0), 2, at(2))]
+    later = spark.createDataFrame(typed, f"{BASE}, batch_id long, delivered_at timestamp")
+    found = sorted(((r.county_fips, r.covid_cases_per_100k, r.valid_from, r.valid_to) for r in county_revisions(base, later).collect()), key=str)
+    assert found == [("1", 5.0, None, at(2)), ("1", 5.0, None, at(2)), ("1", 6.0, None, at(2)), ("1", 6.0, at(2), None),
+                     ("2", 1.0, None, None)]
+    assert county_revisions(base.limit(0), later.limit(0)).count() == 0
+
+
+def test_sums_are_taken_once_for_both_ends_of_a_version(tables):
+    history = county_revisions(*tables)
+    scans = plan_of(history).count("Scan")
+    assert plan_of(state_report_vintages(history)).count("Scan") == 2 * scans  # for the measures and for the counties
 
 
 def test_measures_are_summed_without_a_row_for_each_county(tables):
