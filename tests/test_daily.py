@@ -65,3 +65,16 @@ def test_marts_of_a_new_full_load_are_counted_as_published(spark, landings, scra
     monkeypatch.setattr(daily.quality, "row_counts", lambda *_: 1 / 0)
     again = daily.daily_update(spark, first, TableStore(spark, f"{scratch_dir}/published")).models
     assert {r["model"]: r["rows_before"] for r in again.collect()} == expected
+
+
+def test_vulnerability_mart_takes_its_county_rows_from_the_written_county_mart(spark, landings, scratch_dir, monkeypatch):
+    """Typing all county rows and joining them to the census once more would give the same."""
+    first, _ = landings
+    models, read, over = daily.Models.from_landing(spark, first), [], daily.Models.vulnerability_over
+    expected = {name: rows(models.model(name)) for name in ("mart_geographic_analysis", "mart_demographic_vulnerability")}
+    monkeypatch.setattr(daily.Models, "vulnerability_over", lambda own, county: read.extend(county.inputFiles()) or over(own, county))
+    store = TableStore(spark, f"{scratch_dir}/marts")
+    counts = {r["model"]: r["row_count"] for r in daily.publish_layers(spark, models, store).collect()}
+    assert read and all("/mart_geographic_analysis/" in file for file in read)
+    for name, wanted in expected.items():
+        assert rows(store.read("GOLD", name)) == wanted and counts[name] == len(wanted)
